@@ -16,7 +16,9 @@ DEFAULT_ZONE = "Asia/Shanghai"
 #: Fixed shift, in seconds, the station progress report subtracts before rendering (8 hours).
 STATION_SHIFT_SECONDS = 8 * 3600
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _c(x: Column | str) -> Column:
@@ -30,7 +32,7 @@ def floor_seconds(ms: Column | str) -> Column:
 
 
 def _seconds_to_text(seconds: Column, zone: str) -> Column:
-    ntz = F.timestamp_add("SECOND", seconds.cast("bigint"), _EPOCH_NTZ)
+    ntz = F.timestamp_add("SECOND", seconds.cast("bigint"), _epoch_ntz())
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz)
     return local.cast("string")
 
@@ -49,4 +51,4 @@ def format_epoch_shifted(
 
 def epoch_millis_to_ntz(ms: Column | str) -> Column:
     """``TIMESTAMP_NTZ`` equal to 1970-01-01 00:00:00 plus ``ms`` milliseconds."""
-    return F.timestamp_add("MILLISECOND", _c(ms).cast("bigint"), _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _c(ms).cast("bigint"), _epoch_ntz())

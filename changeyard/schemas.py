@@ -10,7 +10,31 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "timestamp": TimestampType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def struct_of(columns) -> StructType:
+    """A nullable ``StructType`` from ``(name, type name)`` pairs."""
+    return StructType([StructField(c, _TYPES[t], True) for c, t in columns])
 
 
 @dataclass(frozen=True)
@@ -30,9 +54,7 @@ class TableSpec:
         return dict(self.columns)[column]
 
     def struct(self) -> StructType:
-        return StructType(
-            [StructField(c, _parse_datatype_string(t), True) for c, t in self.columns]
-        )
+        return struct_of(self.columns)
 
 
 PROJECT = TableSpec(
@@ -158,14 +180,27 @@ CAPTURED_TABLES: tuple[TableSpec, ...] = SNAPSHOT_TABLES + (PROJECT_PLAN,)
 TABLES_BY_NAME: dict[str, TableSpec] = {t.name: t for t in CAPTURED_TABLES}
 
 #: Schema of a raw change feed message as it sits on a topic.
-CHANGE_FEED_SCHEMA = StructType.fromDDL(
-    "seq BIGINT, topic STRING, kafka_partition INT, kafka_offset BIGINT, "
-    "arrival_ts TIMESTAMP, value STRING"
+CHANGE_FEED_SCHEMA = struct_of(
+    (
+        ("seq", "bigint"),
+        ("topic", "string"),
+        ("kafka_partition", "int"),
+        ("kafka_offset", "bigint"),
+        ("arrival_ts", "timestamp"),
+        ("value", "string"),
+    )
 )
 
 #: Schema of a raw capture record (``server.database.table`` topic, op code, JSON images).
-CAPTURE_RECORD_SCHEMA = StructType.fromDDL(
-    "log_pos BIGINT, topic STRING, op STRING, ts_ms BIGINT, before STRING, after STRING"
+CAPTURE_RECORD_SCHEMA = struct_of(
+    (
+        ("log_pos", "bigint"),
+        ("topic", "string"),
+        ("op", "string"),
+        ("ts_ms", "bigint"),
+        ("before", "string"),
+        ("after", "string"),
+    )
 )
 
 #: Output columns of the drawing details report.

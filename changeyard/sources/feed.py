@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeyard.functions.json import is_json_object, parse_message, variant_field
+from changeyard.functions.json import decode_field, is_json_object, parse_message, variant_field
 from changeyard.schemas import CAPTURED_TABLES
 
 #: Validation outcomes, in the order they are checked.
@@ -85,12 +85,9 @@ def row_key(after: Column, before: Column, key: str = "id") -> Column:
 
     Numeric strings such as ``"7"`` are converted.
     """
-    path = f"$['{key}']"
-    after_key = F.try_variant_get(after, path, "bigint")
+    after_key = decode_field(after, key, "bigint")
     empty_after = F.size(F.try_variant_get(after, "$", "map<string,variant>")) == 0
-    return F.when(after_key.isNotNull(), after_key).when(
-        empty_after, F.try_variant_get(before, path, "bigint")
-    )
+    return F.when(after_key.isNotNull(), after_key).when(empty_after, decode_field(before, key, "bigint"))
 
 
 def feed_entries(
