@@ -50,13 +50,18 @@ def changelog_from_intervals(rows: DataFrame, columns: list[str]) -> DataFrame:
     ``is_add``, then ``columns``.  Equal rows added and retracted by the same
     entry cancel; ``n`` surviving copies give ``n`` output rows.
     """
-    adds = rows.select(F.col(FROM).alias("_at"), F.lit(1).alias("_sign"), *columns)
-    rets = rows.where(F.col(TO).isNotNull()).select(
-        F.col(TO).alias("_at"), F.lit(-1).alias("_sign"), *columns
+    edges = F.filter(
+        F.array(
+            F.struct(F.col(FROM).alias("at"), F.lit(1).alias("sign")),
+            F.struct(F.col(TO).alias("at"), F.lit(-1).alias("sign")),
+        ),
+        lambda e: e["at"].isNotNull(),
+    )
+    events = rows.select(F.explode(edges).alias("_e"), *columns).select(
+        F.col("_e.at").alias("_at"), F.col("_e.sign").alias("_sign"), *columns
     )
     net = (
-        adds.unionByName(rets)
-        .groupBy("_at", *columns)
+        events.groupBy("_at", *columns)
         .agg(F.sum("_sign").alias("_n"))
         .where(F.col("_n") != 0)
     )

@@ -85,40 +85,51 @@ def interval_left_join(left: DataFrame, step: JoinStep, tag: str = "0") -> DataF
     """Left join of rows valid over ``[_from, _to)`` with insert-only right rows.
 
     ``left`` carries ``_from``/``_to``; ``step.right`` carries ``_from`` (its
-    arrival).  Output rows carry their own ``[_from, _to)``; empty intervals
-    are dropped.
+    arrival).  Every right key also gets a null-payload *placeholder* row
+    valid until the key's first right row arrives; joining against the
+    right rows plus placeholders yields, in one pass over ``left``, each match
+    over ``[greatest(l._from, r._from), l._to)`` and the null-padded row over
+    ``[l._from, least(l._to, first arrival))``.  Left rows whose key has no
+    right rows at all keep their interval with a null payload.  Empty
+    intervals are dropped.
     """
     keyed, lnames = _with_left_keys(left, step, tag)
     rcols = step.columns()
     left_cols = [c for c in left.columns if c not in (FROM, TO)]
-    right = step.right.select(*rcols, F.col(FROM).alias("_rfrom"))
-
-    matched = keyed.join(right, _condition(keyed, right, lnames, step.right_keys), "inner").select(
-        *[keyed[c] for c in left_cols],
-        *[right[c] for c in rcols],
-        F.greatest(keyed[FROM], right["_rfrom"]).alias(FROM),
-        keyed[TO].alias(TO),
-    )
+    order_type = step.right.schema[FROM].dataType
+    right_types = {f.name: f.dataType for f in step.right.schema.fields}
 
     not_null = None
     for rk in step.right_keys:
         c = F.col(rk).isNotNull()
         not_null = c if not_null is None else not_null & c
-    first = (
-        step.right.where(not_null)
-        .groupBy(*step.right_keys)
-        .agg(F.min(FROM).alias("_first"))
+    live = step.right.where(not_null)
+    rows = live.select(*rcols, F.col(FROM).alias("_rfrom"), F.lit(None).cast(order_type).alias("_rto"))
+    placeholders = (
+        live.groupBy(*step.right_keys)
+        .agg(F.min(FROM).alias("_rto"))
+        .select(
+            *[
+                F.col(c) if c in step.right_keys else F.lit(None).cast(right_types[c]).alias(c)
+                for c in rcols
+            ],
+            F.lit(None).cast(order_type).alias("_rfrom"),
+            "_rto",
+        )
     )
-    first_keys = [f"_fk{tag}_{i}" for i in range(len(step.right_keys))]
-    first = first.select(*[F.col(k).alias(n) for k, n in zip(step.right_keys, first_keys)], "_first")
-    right_types = dict((f.name, f.dataType) for f in step.right.schema.fields)
-    padded = keyed.join(first, _condition(keyed, first, lnames, first_keys), "left").select(
+    right = rows.unionByName(placeholders)
+    joined = keyed.join(right, _condition(keyed, right, lnames, step.right_keys), "left")
+    payload = [
+        F.when(right["_rfrom"].isNotNull(), right[c]).otherwise(F.lit(None).cast(right_types[c])).alias(c)
+        for c in rcols
+    ]
+    out = joined.select(
         *[keyed[c] for c in left_cols],
-        *[F.lit(None).cast(right_types[c]).alias(c) for c in rcols],
-        keyed[FROM].alias(FROM),
-        F.least(keyed[TO], first["_first"]).alias(TO),
+        *payload,
+        F.greatest(keyed[FROM], right["_rfrom"]).alias(FROM),
+        F.least(keyed[TO], right["_rto"]).alias(TO),
     )
-    return matched.where(_valid()).unionByName(padded.where(_valid()))
+    return out.where(_valid())
 
 
 def interval_join_chain(base: DataFrame, steps: list[JoinStep]) -> DataFrame:

@@ -20,24 +20,24 @@ def cdc_snapshot_then_changes_job(spark: SparkSession, folder: str) -> DataFrame
 
 def cdc_changes_only_job(spark: SparkSession, folder: str, start_seq: int = settings.SNAPSHOT_SEQ) -> DataFrame:
     """Feed changes after ``start_seq`` of every captured table, without a snapshot."""
-    feed = load_plant_tables(spark, folder, names=("change_feed",)).feed
+    feed = load_plant_tables(spark, folder).feed
     return changes_only(feed, start_seq, settings.CAPTURED_TABLE_NAMES)
 
 
 def topic_source_job(spark: SparkSession, folder: str, topic: str = "military_draw") -> DataFrame:
     """Every message of one topic as text, once per partition offset."""
-    return topic_messages(load_plant_tables(spark, folder, names=("change_feed",)).feed, topic)
+    return topic_messages(load_plant_tables(spark, folder).feed, topic)
 
 
 def envelope_validation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Feed messages no job can decode, with the first failing check."""
-    feed = load_plant_tables(spark, folder, names=("change_feed",)).feed
+    feed = load_plant_tables(spark, folder).feed
     return quarantine(feed).drop("value")
 
 
 def feed_distinct_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """The feed with repeated deliveries removed, earliest delivery kept."""
-    return distinct_messages(load_plant_tables(spark, folder, names=("change_feed",)).feed)
+    return distinct_messages(load_plant_tables(spark, folder).feed)
 
 
 def late_changes(feed: DataFrame) -> DataFrame:
@@ -51,4 +51,4 @@ def late_changes(feed: DataFrame) -> DataFrame:
 
 def late_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Changes delivered after a later change of the same row, with how many overtook them."""
-    return late_changes(load_plant_tables(spark, folder, names=("change_feed",)).feed)
+    return late_changes(load_plant_tables(spark, folder).feed)

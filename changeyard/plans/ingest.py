@@ -33,7 +33,7 @@ _TRUNCATE_OP = "t"
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return load_plant_tables(spark, folder, names=("binlog_records",)).binlog_records
+    return load_plant_tables(spark, folder).binlog_records
 
 
 def cdc_ingest(records: DataFrame, database: str = settings.EAST_DATABASE) -> DataFrame:

@@ -95,7 +95,7 @@ def project_keyed_changelog(feed_tables, start_seq: int = settings.SNAPSHOT_SEQ)
 
 def project_keyed_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed changelog of the project feed with db and table names, no snapshot."""
-    return project_keyed_changelog(load_plant_tables(spark, folder, names=("change_feed",)))
+    return project_keyed_changelog(load_plant_tables(spark, folder))
 
 
 def drop_transient_columns_job(spark: SparkSession, folder: str) -> DataFrame:

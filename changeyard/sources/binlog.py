@@ -18,6 +18,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeyard.sources.feed import spread
 from changeyard.functions.names import normalize_operation, qualified_name_parts, split_qualified_name
 
 MALFORMED_TOPIC = "malformed_topic"
@@ -25,7 +26,7 @@ MALFORMED_TOPIC = "malformed_topic"
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One record per ``log_pos``; replayed copies share it."""
-    return records.dropDuplicates(["log_pos"])
+    return spread(records, "log_pos").dropDuplicates(["log_pos"])
 
 
 def with_names(records: DataFrame) -> DataFrame:

@@ -39,6 +39,21 @@ def restrict_seq(feed: DataFrame, after_seq: int | None = None, upto_seq: int |
     return feed
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan yields fewer partitions than cores.
+
+    A feed stored as a few large files would otherwise be parsed by a few
+    tasks.  Partitioning on the key that the next aggregation groups by means
+    that aggregation needs no second exchange.  Inputs that already have
+    enough partitions (the normal case on a cluster) are left alone, keeping
+    map-side combining ahead of the shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add the parsed envelope fields to each message.
 
@@ -98,29 +113,33 @@ def feed_entries(
 ) -> DataFrame:
     """Usable messages of ``tables``, one per distinct ``seq`` (earliest delivery wins).
 
-    Columns: ``seq, table_name, database, type, key_id, after, before,
-    arrival_ts``.  ``after``/``before`` are VARIANT row images.  The topic and
+    Columns: ``seq, table_name, database, type, key_id, after, arrival_ts``;
+    ``after`` is the VARIANT row image and ``key_id`` the row key (from
+    ``before`` when ``after`` is empty).  The topic and
     seq filters reach the parquet scan; the de-duplication is one hash
     aggregate on ``seq`` with map-side combining, so copies of a hot message
     collapse before the shuffle.
     """
     names = list(tables)
-    raw = restrict_seq(feed, after_seq, upto_seq).where(F.col("topic").isin(names))
-    parsed = parse_feed(raw).where(is_usable())
+    raw = spread(restrict_seq(feed, after_seq, upto_seq).where(F.col("topic").isin(names)), "seq")
+    parsed = parse_feed(raw)
     entry = F.struct(
+        is_usable().alias("usable"),
         F.col("table_name"),
         F.col("database"),
         F.col("type"),
         row_key(F.col("after"), F.col("before")).alias("key_id"),
         F.col("after"),
-        F.col("before"),
         F.col("arrival_ts"),
     )
-    order = F.struct(*[F.col(c) for c in _DELIVERY_ORDER])
+    # Usable copies sort first, then the earliest delivery.  Filtering on
+    # usability after the aggregate keeps the JSON parsed once per message.
+    order = F.struct((~is_usable()).alias("unusable"), *[F.col(c) for c in _DELIVERY_ORDER])
     return (
         parsed.groupBy("seq")
         .agg(F.min_by(entry, order).alias("e"))
-        .select("seq", "e.*")
+        .where(F.col("e.usable"))
+        .select("seq", "e.table_name", "e.database", "e.type", "e.key_id", "e.after", "e.arrival_ts")
     )
 
 
@@ -132,7 +151,8 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     cols = ["seq", "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value"]
     order = F.struct(*[F.col(c) for c in _DELIVERY_ORDER])
     return (
-        feed.groupBy("seq")
+        spread(feed, "seq")
+        .groupBy("seq")
         .agg(F.min_by(F.struct(*[F.col(c) for c in cols[1:]]), order).alias("m"))
         .select("seq", "m.*")
     )
@@ -144,18 +164,17 @@ def quarantine(feed: DataFrame, known_tables: Iterable[str] = KNOWN_TABLES) -> D
     Columns: ``topic, kafka_partition, kafka_offset, seq, reason, value``; the
     value is kept unchanged so the message can be replayed after repair.
     """
-    checked = parse_feed(feed).withColumn("reason", failure_reason(known_tables))
-    return (
-        checked.where(F.col("reason").isNotNull())
-        .select("topic", "kafka_partition", "kafka_offset", "seq", "reason", "value")
-        .dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    deliveries = spread(feed, "kafka_offset").dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    checked = parse_feed(deliveries).withColumn("reason", failure_reason(known_tables))
+    return checked.where(F.col("reason").isNotNull()).select(
+        "topic", "kafka_partition", "kafka_offset", "seq", "reason", "value"
     )
 
 
 def topic_messages(feed: DataFrame, topic: str) -> DataFrame:
     """Every message of one topic as stored, once per (partition, offset)."""
     return (
-        feed.where(F.col("topic") == F.lit(topic))
+        spread(feed.where(F.col("topic") == F.lit(topic)), "kafka_offset")
         .select("kafka_partition", "kafka_offset", "seq", "value")
         .dropDuplicates(["kafka_partition", "kafka_offset"])
     )

@@ -3,50 +3,43 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-@dataclass
 class PlantTables:
     """The inputs every job works from.
 
     ``project``, ``project_station``, ``military_draw`` and ``plm_lable`` are a
     consistent snapshot of the plant database; ``change_feed`` holds change
     envelopes as they arrived on the topics; ``binlog_records`` holds raw
-    capture records of a second database.  Any of them may be ``None`` when a
-    job does not need it.
+    capture records of a second database.  Tables are given as DataFrames,
+    or opened on first use from a folder of ``<name>.parquet`` files, so a
+    job only touches the files it reads.
     """
 
-    project: DataFrame | None = None
-    project_station: DataFrame | None = None
-    military_draw: DataFrame | None = None
-    plm_lable: DataFrame | None = None
-    change_feed: DataFrame | None = None
-    binlog_records: DataFrame | None = None
+    def __init__(self, spark: SparkSession | None = None, folder: str | None = None, **frames: DataFrame) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._frames: dict[str, DataFrame] = dict(frames)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if self._folder is None or self._spark is None:
+                raise ValueError(f"table {name!r} was not given")
+            self._frames[name] = read_table(self._spark, self._folder, name)
+        return self._frames[name]
 
     def snapshot(self, table: str) -> DataFrame:
-        df = getattr(self, table)
-        if df is None:
-            raise ValueError(f"snapshot table {table!r} was not loaded")
-        return df
+        return self.table(table)
 
     @property
     def feed(self) -> DataFrame:
-        if self.change_feed is None:
-            raise ValueError("change_feed was not loaded")
-        return self.change_feed
-
+        return self.table("change_feed")
 
-TABLE_FILES = (
-    "project",
-    "project_station",
-    "military_draw",
-    "plm_lable",
-    "change_feed",
-    "binlog_records",
-)
+    @property
+    def binlog_records(self) -> DataFrame:
+        return self.table("binlog_records")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,6 +47,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def load_plant_tables(spark: SparkSession, folder: str, names=TABLE_FILES) -> PlantTables:
-    """Lazily open the named tables under ``folder``; reading happens on action."""
-    return PlantTables(**{n: read_table(spark, folder, n) for n in names})
+def load_plant_tables(spark: SparkSession, folder: str) -> PlantTables:
+    """The plant tables under ``folder``, each opened when a job first reads it."""
+    return PlantTables(spark, folder)
