@@ -149,6 +149,76 @@ SELECT {PLAN_COLUMNS}, seq AS valid_from_seq, valid_to_seq FROM (
 """
 
 
+CAPTURE_RECORDS = """
+WITH records AS (
+    SELECT * FROM binlog_records QUALIFY row_number() OVER (PARTITION BY log_pos ORDER BY log_pos) = 1
+),
+named AS (
+    SELECT *, len(string_split(topic, '.')) AS parts,
+           string_split(topic, '.')[2] AS db, string_split(topic, '.')[3] AS tbl
+    FROM records
+),
+envelopes AS (
+    SELECT log_pos, db, tbl, op, before, after,
+           CAST(json_object(
+               'database', db, 'tableName', tbl,
+               'before', COALESCE(CAST(before AS JSON), CAST('{}' AS JSON)),
+               'after', COALESCE(CAST(after AS JSON), CAST('{}' AS JSON)),
+               'type', CASE op WHEN 'r' THEN 'read' WHEN 'c' THEN 'insert' WHEN 'u' THEN 'update'
+                               WHEN 'd' THEN 'delete' WHEN 't' THEN 'truncate' END
+           ) AS VARCHAR) AS value
+    FROM named WHERE parts >= 3
+)
+"""
+
+CDC_INGEST = CAPTURE_RECORDS + """
+SELECT log_pos, tbl AS topic, value FROM envelopes
+WHERE db = 'plant_east' AND tbl IN ('project', 'project_plan', 'plm_lable', 'military_draw', 'project_station')
+"""
+
+ROUTE_BY_MAPPING = CAPTURE_RECORDS + """
+SELECT log_pos, 'ods_' || tbl AS topic, value FROM envelopes
+WHERE tbl IN ('project', 'plm_lable', 'military_draw', 'project_station')
+"""
+
+CAPTURE_SINGLE_TABLE = CAPTURE_RECORDS + """
+SELECT log_pos, 'ods_project_station' AS topic, value FROM envelopes
+WHERE db = 'plant_east' AND tbl = 'project_station'
+"""
+
+EAST_KEYED_MILITARY_DRAW = CAPTURE_RECORDS + """
+, plan_records AS (
+    SELECT *, CASE WHEN after IS NOT NULL THEN TRY_CAST(CAST(after AS JSON) ->> '$.id' AS BIGINT)
+                   ELSE TRY_CAST(CAST(before AS JSON) ->> '$.id' AS BIGINT) END AS key_id,
+           CAST(after AS JSON) AS a
+    FROM envelopes WHERE db = 'plant_east' AND tbl = 'military_draw'
+),
+latest AS (
+    SELECT * FROM plan_records WHERE op <> 't' AND key_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY key_id ORDER BY log_pos DESC) = 1
+)
+SELECT COALESCE(TRY_CAST(a ->> '$.id' AS BIGINT), 0) AS id, a ->> '$.project_num' AS project_num,
+       a ->> '$.position_code' AS position_code, a ->> '$.mission' AS mission,
+       COALESCE(TRY_CAST(a ->> '$.plan_number' AS INTEGER), 0) AS plan_number,
+       COALESCE(TRY_CAST(a ->> '$.reuse_number' AS INTEGER), 0) AS reuse_number,
+       a ->> '$.vip_position' AS vip_position, a ->> '$.start_time' AS start_time,
+       TRY_CAST(a ->> '$.mc_plan_accept_time' AS BIGINT) AS mc_plan_accept_time,
+       TRY_CAST(a ->> '$.mc_actual_accept_time' AS BIGINT) AS mc_actual_accept_time,
+       a ->> '$.designer' AS designer, a ->> '$.frameworker' AS frameworker, a ->> '$.manager' AS manager,
+       a ->> '$.type' AS type, COALESCE(TRY_CAST(a ->> '$.actual_number' AS INTEGER), 0) AS actual_number,
+       a ->> '$.remark' AS remark,
+       COALESCE(TRY_CAST(a ->> '$.design_drawing_number' AS INTEGER), 0) AS design_drawing_number,
+       a ->> '$.creator' AS creator, COALESCE(TRY_CAST(a ->> '$.create_time' AS BIGINT), 0) AS create_time,
+       a ->> '$.modifier' AS modifier, COALESCE(TRY_CAST(a ->> '$.modify_time' AS BIGINT), 0) AS modify_time,
+       COALESCE(TRY_CAST(a ->> '$.deleted' AS INTEGER), 0) AS deleted, a ->> '$.deleted_reason' AS deleted_reason,
+       a ->> '$.deleter' AS deleter, COALESCE(TRY_CAST(a ->> '$.deleted_time' AS BIGINT), 0) AS deleted_time,
+       COALESCE(TRY_CAST(a ->> '$.military_id' AS INTEGER), 0) AS military_id
+FROM latest
+WHERE op <> 'd'
+  AND log_pos > COALESCE((SELECT max(log_pos) FROM plan_records WHERE op = 't'), -1)
+"""
+
+
 def _with(body: str, extra: str = "") -> str:
     return "WITH " + CHANGE_STREAMS + extra + "\n" + body
 
@@ -195,4 +265,8 @@ def reference_queries() -> dict[str, str]:
     out["late_changes"] = _with(LATE_CHANGES)
     out["feed_distinct_messages"] = FEED_DISTINCT_MESSAGES
     out["topic_source"] = TOPIC_SOURCE
+    out["cdc_ingest"] = CDC_INGEST
+    out["route_by_mapping"] = ROUTE_BY_MAPPING
+    out["capture_single_table"] = CAPTURE_SINGLE_TABLE
+    out["east_keyed_military_draw"] = EAST_KEYED_MILITARY_DRAW
     return out
