@@ -58,12 +58,38 @@ def decode_field(image: Column, field: str, type_: str) -> Column:
     return F.when(~as_text.isin("true", "false"), value)
 
 
-def decode_image(image: Column, spec: TableSpec, apply_defaults: bool = True) -> list[Column]:
+def decode_field_sql(image: str, field: str, type_: str) -> str:
+    """SQL text of :func:`decode_field` for the VARIANT column named ``image``."""
+    path = _path(field).replace("'", "''")
+    if type_ not in _NUMERIC:
+        return f"try_variant_get({image}, '{path}', '{type_}')"
+    return (
+        f"CASE WHEN try_variant_get({image}, '{path}', 'string') IN ('true', 'false') THEN NULL "
+        f"ELSE try_variant_get({image}, '{path}', '{type_}') END"
+    )
+
+
+def decode_image_sql(image: str, spec: TableSpec, apply_defaults: bool = True) -> list[str]:
+    """SQL select expressions decoding the VARIANT column ``image`` into ``spec``'s columns."""
+    out = []
+    for name, type_ in spec.columns:
+        value = decode_field_sql(image, name, type_)
+        if apply_defaults and name in spec.primitives:
+            value = f"coalesce({value}, CAST(0 AS {type_}))"
+        out.append(f"{value} AS `{name}`")
+    return out
+
+
+def decode_image(image: Column | str, spec: TableSpec, apply_defaults: bool = True) -> list[Column]:
     """Typed columns of ``spec`` read from a VARIANT row image, in declaration order.
 
     With ``apply_defaults`` the table's primitive columns turn null into 0, as
     the application's beans do, so an empty image gives id 0, zeros and nulls.
+    ``image`` may be a column name, which builds each column from one SQL
+    expression (fewer round trips while planning wide tables).
     """
+    if isinstance(image, str):
+        return [F.expr(e) for e in decode_image_sql(image, spec, apply_defaults)]
     cols = []
     for name, type_ in spec.columns:
         value = decode_field(image, name, type_)
@@ -77,10 +103,10 @@ def apply_primitive_defaults(spec: TableSpec, prefix: str = "") -> list[Column]:
     """Columns of an already typed table with its primitive columns null -> 0."""
     out = []
     for name, type_ in spec.columns:
-        c = F.col(prefix + name).cast(type_)
+        c = f"CAST(`{prefix}{name}` AS {type_})"
         if name in spec.primitives:
-            c = F.coalesce(c, F.lit(0).cast(type_))
-        out.append(c.alias(name))
+            c = f"coalesce({c}, CAST(0 AS {type_}))"
+        out.append(F.expr(f"{c} AS `{name}`"))
     return out
 
 

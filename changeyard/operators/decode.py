@@ -34,7 +34,7 @@ def snapshot_changes(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
 def decoded_entries(entries: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:
     """Decode feed entries (from :func:`feed_entries`) of one table into typed rows."""
     return entries.where(F.col("table_name") == F.lit(spec.name)).select(
-        "seq", F.col("type").alias("op"), "key_id", *extra, *decode_image(F.col("after"), spec)
+        "seq", F.col("type").alias("op"), "key_id", *extra, *decode_image("after", spec)
     )
 
 

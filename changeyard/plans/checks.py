@@ -19,7 +19,7 @@ from changeyard.functions.keys import derive_position_code
 from changeyard.functions.time import DEFAULT_ZONE, format_epoch_millis
 from changeyard.operators.keyed import DELETE
 from changeyard.plans.keyed_tables import keyed_tables
-from changeyard.schemas import SNAPSHOT_TABLES
+from changeyard.schemas import MILITARY_DRAW, PLM_LABLE, PROJECT, PROJECT_STATION, SNAPSHOT_TABLES, TableSpec
 from changeyard.sources.feed import feed_entries
 from changeyard.tables import load_plant_tables
 
@@ -95,7 +95,7 @@ def snapshot_feed_reconciliation(tables, snapshot_seq: int = settings.SNAPSHOT_S
     for spec in SNAPSHOT_TABLES:
         cols = spec.column_names
         decoded = entries.where(F.col("table_name") == F.lit(spec.name)).select(
-            "seq", F.col("type").alias("_op"), "key_id", *decode_image(F.col("after"), spec)
+            "seq", F.col("type").alias("_op"), "key_id", *decode_image("after", spec)
         )
         latest = (
             decoded.where(F.col("key_id").isNotNull())
@@ -128,31 +128,31 @@ def snapshot_feed_reconciliation(tables, snapshot_seq: int = settings.SNAPSHOT_S
 # -- jobs -----------------------------------------------------------------------------
 
 
-def _keyed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return keyed_tables(load_plant_tables(spark, folder))
+def _keyed(spark: SparkSession, folder: str, *specs: TableSpec) -> dict[str, DataFrame]:
+    return keyed_tables(load_plant_tables(spark, folder), specs)
 
 
 def station_with_project_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current stations with their current project's number."""
-    k = _keyed(spark, folder)
+    k = _keyed(spark, folder, PROJECT_STATION, PROJECT)
     return station_with_project(k["project_station"], k["project"])
 
 
 def orphan_stations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current stations whose project does not exist."""
-    k = _keyed(spark, folder)
+    k = _keyed(spark, folder, PROJECT_STATION, PROJECT)
     return orphan_stations(k["project_station"], k["project"])
 
 
 def plans_without_first_issue_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current undeleted plans without a current first-issue release."""
-    k = _keyed(spark, folder)
+    k = _keyed(spark, folder, MILITARY_DRAW, PLM_LABLE)
     return plans_without_first_issue(k["military_draw"], k["plm_lable"])
 
 
 def soft_deleted_plans_job(spark: SparkSession, folder: str) -> DataFrame:
     """Current plans flagged as soft-deleted."""
-    return soft_deleted_plans(_keyed(spark, folder)["military_draw"])
+    return soft_deleted_plans(_keyed(spark, folder, MILITARY_DRAW)["military_draw"])
 
 
 def snapshot_feed_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:

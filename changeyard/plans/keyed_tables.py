@@ -104,9 +104,14 @@ def drop_transient_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     return drop_transient(mark_transient(keyed, TRANSIENT_PLAN_COLUMNS))
 
 
-def keyed_tables(tables, snapshot_seq: int = settings.SNAPSHOT_SEQ, upto_seq: int | None = None) -> dict[str, DataFrame]:
-    """Current state of all four tables, sharing one pass over the feed."""
-    streams = ChangeStreams(tables, snapshot_seq, upto_seq)
-    return {s.name: current_state(streams.changes(s), s) for s in (PROJECT, PROJECT_STATION, MILITARY_DRAW, PLM_LABLE)}
+def keyed_tables(
+    tables,
+    specs: tuple[TableSpec, ...] = (PROJECT, PROJECT_STATION, MILITARY_DRAW, PLM_LABLE),
+    snapshot_seq: int = settings.SNAPSHOT_SEQ,
+    upto_seq: int | None = None,
+) -> dict[str, DataFrame]:
+    """Current state of ``specs``' tables, sharing one pass over the feed."""
+    streams = ChangeStreams(tables, snapshot_seq, upto_seq, specs=specs)
+    return {s.name: current_state(streams.changes(s), s) for s in specs}
 
 

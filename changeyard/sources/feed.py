@@ -61,17 +61,17 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     ``database``, ``table_name``, ``type``, ``after`` and ``before`` (VARIANTs)
     and ``after_is_object``.
     """
-    msg = parse_message("value")
-    parsed = feed.withColumn("_msg", msg)
-    after = variant_field(F.col("_msg"), "after")
-    return (
-        parsed.withColumn("is_object", is_json_object(F.col("_msg")))
-        .withColumn("database", F.try_variant_get("_msg", "$.database", "string"))
-        .withColumn("table_name", F.try_variant_get("_msg", "$.tableName", "string"))
-        .withColumn("type", F.try_variant_get("_msg", "$.type", "string"))
-        .withColumn("after", after)
-        .withColumn("before", variant_field(F.col("_msg"), "before"))
-        .withColumn("after_is_object", is_json_object(after))
+    parsed = feed.select("*", parse_message("value").alias("_msg"))
+    msg = F.col("_msg")
+    return parsed.select(
+        "*",
+        is_json_object(msg).alias("is_object"),
+        F.try_variant_get(msg, "$.database", "string").alias("database"),
+        F.try_variant_get(msg, "$.tableName", "string").alias("table_name"),
+        F.try_variant_get(msg, "$.type", "string").alias("type"),
+        variant_field(msg, "after").alias("after"),
+        variant_field(msg, "before").alias("before"),
+        is_json_object(variant_field(msg, "after")).alias("after_is_object"),
     )
 
 
