@@ -6,8 +6,8 @@ but arrived earlier; ``overtaken`` counts those entries.
 The check runs in two relational passes.  A running minimum of arrival
 times over each key's later entries (a window in descending seq order) finds
 the late entries without pairing anything.  Only those are then joined back
-to their key's entries to count the overtaking ones, so the pairing work is
-proportional to the late entries, not to all pairs of a key's entries.
+to the entries of keys that have a late entry, to count the overtaking
+ones; keys without late entries never enter the pairing join.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ def late_entries(entries: DataFrame, key: list[str]) -> DataFrame:
     flagged = keyed.withColumn("_first_later_arrival", F.min("arrival_ts").over(later))
     late = flagged.where(F.col("_first_later_arrival") < F.col("arrival_ts")).drop("_first_later_arrival")
 
-    others = keyed.select(
+    late_keys = late.select(*key).distinct()
+    others = keyed.join(late_keys, key, "left_semi").select(
         *[F.col(k).alias("_o_" + k) for k in key],
         F.col("seq").alias("_o_seq"),
         F.col("arrival_ts").alias("_o_arrival"),
