@@ -28,7 +28,7 @@ SAMPLE_ROWS = 20_000
 #: Clusters into which a node is split.
 BRANCHES = 8
 #: Sampled vectors in a leaf, at most, unless they are all equal.
-LEAF_ROWS = 64
+LEAF_ROWS = 256
 #: Queries whose true neighbours calibrate the number of visits.
 CALIBRATION_QUERIES = 200
 RECALL = 0.97
@@ -134,6 +134,44 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_id
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
+class Dealer:
+    """Deals leaves and their visiting queries to tasks of bounded size.
+
+    Small leaves share a task.  A leaf with too many rows or visitors has its
+    own, cut into a grid: each part of its rows meets each part of its queries.
+    """
+
+    columns = "task int, row_part int, query_part int"
+
+    def __init__(self, sizes: np.ndarray, visitors: np.ndarray) -> None:
+        self._row_parts = np.maximum(1, -(-sizes // PART_ROWS))
+        self._query_parts = np.maximum(1, -(-visitors // PART_ROWS))
+        large = self._row_parts * self._query_parts > 1
+        shared = np.cumsum(np.where(large, 0, sizes + visitors)) // PART_ROWS
+        self._tasks = np.where(large, shared.max(initial=0) + 1 + np.cumsum(large), shared)
+
+    def _deal(self, batches, own: np.ndarray, other: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaf = batch.column("leaf").to_numpy()
+            mixed = batch.column("vec_id").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            copies = other[leaf]
+            at = np.repeat(np.arange(len(leaf)), copies)
+            part = ((mixed >> np.uint64(32)).astype(np.int64) % own[leaf])[at]
+            met = np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies)
+            dealt = dict(zip(names, (part, met)))
+            columns = [self._tasks[leaf][at], dealt["row_part"], dealt["query_part"]]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c.astype(np.int32)) for c in columns), *batch.take(pa.array(at)).columns],
+                ["task", "row_part", "query_part", *batch.schema.names],
+            )
+
+    def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self._deal(batches, self._row_parts, self._query_parts, ["row_part", "query_part"])
+
+    def queries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self._deal(batches, self._query_parts, self._row_parts, ["query_part", "row_part"])
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, vector`` of rows whose vector has only finite numbers, not all zero, and the usual length."""
     vector = F.col("embedding")
@@ -225,31 +263,28 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
             taken = batch.take(pa.array(at, pa.int64()))
             yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(leaves, pa.int32())], ["vec_id", "vector", "leaf"])
 
-    kind = asked.schema["vector"].dataType.simpleString()
     visiting = stored(
         asked.select(F.col("vec_id").cast("long"), "vector").mapInArrow(visit, f"vec_id long, vector {kind}, leaf int")
     )
-    visitors = {row["leaf"]: row["count"] for row in visiting.groupBy("leaf").count().collect()}
-
-    def parts(numbers: dict[int, int]):
-        """For each leaf, into how many parts its rows are dealt; few leaves need more than one."""
-        cut = [F.lit(x) for leaf, n in numbers.items() if n > PART_ROWS for x in (leaf, -(-n // PART_ROWS))]
-        return F.coalesce(F.create_map(*cut)[F.col("leaf")], F.lit(1)) if cut else F.lit(1)
-
-    row_parts, query_parts = parts(dict(enumerate(sizes.tolist()))), parts(visitors)
-    own = F.xxhash64("vec_id")
-    every = lambda count: F.explode(F.sequence(F.lit(0), (count - 1).cast("int")))
-    left = placed.withColumn("row_part", F.pmod(own, row_parts).cast("int")).withColumn("query_part", every(query_parts))
-    right = visiting.withColumn("query_part", F.pmod(own, query_parts).cast("int")).withColumn("row_part", every(row_parts))
+    visitors = np.zeros(tree.value.leaves, dtype=np.int64)
+    for row in visiting.groupBy("leaf").count().collect():
+        visitors[row["leaf"]] = row["count"]
+    deal = Dealer(sizes, visitors)
+    left = placed.mapInArrow(deal.rows, f"{deal.columns}, vec_id long, vector {kind}, leaf int")
+    right = visiting.mapInArrow(deal.queries, f"{deal.columns}, vec_id long, vector {kind}, leaf int")
 
     def compare(rows: pa.Table, asking: pa.Table) -> pa.Table:
-        ids = asking["vec_id"].to_numpy()
-        if not len(ids) or not rows.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        vectors = [_matrix(table["vector"].combine_chunks()) for table in (asking, rows)]
-        at, found, scores = nearest(vectors[0], ids, vectors[1], rows["vec_id"].to_numpy(), k)
-        return pa.table({"query_id": ids[at], "vec_id": found, "score": scores})
-
-    keys = ["leaf", "row_part", "query_part"]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if rows.num_rows and asking.num_rows:
+            vectors, ids, leaves = zip(*[
+                (_matrix(t["vector"].combine_chunks()), t["vec_id"].to_numpy(), t["leaf"].to_numpy()) for t in (asking, rows)
+            ])
+            for leaf in np.intersect1d(*leaves):
+                own, other = (np.flatnonzero(side == leaf) for side in leaves)
+                at, near, scores = nearest(vectors[0][own], ids[0][own], vectors[1][other], ids[1][other], k)
+                found.append((ids[0][own][at], near, scores))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+    keys = ["task", "row_part", "query_part"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score double")
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
