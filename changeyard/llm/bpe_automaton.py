@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from changeyard.llm.tokens import Memo, as_bytes, byte_characters, read_definition
 
 #: Arcs that a process remembers; then it starts anew.
-ARCS = 2_000_000
+ARCS = 800_000
 
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -55,15 +55,16 @@ class MergeAutomaton:
                 raise ValueError(f"two merges make {a + b!r}")
             self._gadgets[labels[a], labels[b]] = rank
             self._parts[labels[a + b]] = labels[a], labels[b], rank
-        self._arcs: dict[tuple[int, int], bool] = {}
+        self._arcs: dict[int, bool] = {}
 
     def follows(self, state: int, token: int) -> bool:
         """Whether the arc ``token`` is open behind ``state``."""
-        arc = self._arcs.get((state, token))
+        key = state << 32 | token
+        arc = self._arcs.get(key)
         if arc is None:
             if len(self._arcs) >= ARCS:
                 self._arcs.clear()
-            arc = self._arcs[state, token] = self._read_arc(state, token)
+            arc = self._arcs[key] = self._read_arc(state, token)
         return arc
 
     def _read_arc(self, a: int, b: int) -> bool:

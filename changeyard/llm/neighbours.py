@@ -135,41 +135,67 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_id
 
 
 class Dealer:
-    """Deals leaves and their visiting queries to tasks of bounded size.
+    """Deals vectors and the queries that visit them to tasks of bounded size.
 
-    Small leaves share a task.  A leaf with too many rows or visitors has its
-    own, cut into a grid: each part of its rows meets each part of its queries.
+    Small leaves share a task; a leaf with too many rows has its own.  A task
+    with too many rows or visitors is cut into a grid, in which each part of
+    its rows meets each part of its queries.
     """
 
     columns = "task int, row_part int, query_part int"
 
-    def __init__(self, sizes: np.ndarray, visitors: np.ndarray) -> None:
-        self._row_parts = np.maximum(1, -(-sizes // PART_ROWS))
-        self._query_parts = np.maximum(1, -(-visitors // PART_ROWS))
-        large = self._row_parts * self._query_parts > 1
-        shared = np.cumsum(np.where(large, 0, sizes + visitors)) // PART_ROWS
-        self._tasks = np.where(large, shared.max(initial=0) + 1 + np.cumsum(large), shared)
-
-    def _deal(self, batches, own: np.ndarray, other: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaf = batch.column("leaf").to_numpy()
-            mixed = batch.column("vec_id").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            copies = other[leaf]
-            at = np.repeat(np.arange(len(leaf)), copies)
-            part = ((mixed >> np.uint64(32)).astype(np.int64) % own[leaf])[at]
-            met = np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies)
-            dealt = dict(zip(names, (part, met)))
-            columns = [self._tasks[leaf][at], dealt["row_part"], dealt["query_part"]]
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c.astype(np.int32)) for c in columns), *batch.take(pa.array(at)).columns],
-                ["task", "row_part", "query_part", *batch.schema.names],
-            )
+    def __init__(self, sizes: np.ndarray) -> None:
+        large = sizes > PART_ROWS
+        shared = np.cumsum(np.where(large, 0, sizes)) // PART_ROWS
+        self.task_of = np.where(large, shared.max(initial=0) + np.cumsum(large), shared)
+        self.row_parts = np.ones(self.task_of.max(initial=0) + 1, dtype=np.int64)
+        self.row_parts[self.task_of[large]] = -(-sizes[large] // PART_ROWS)
+        self.query_parts = np.ones_like(self.row_parts)
+
+    def set_visitors(self, visitors: dict[int, int]) -> None:
+        for task, number in visitors.items():
+            self.query_parts[task] = -(-number // PART_ROWS)
+
+    def _deal(self, batch: pa.RecordBatch, task: np.ndarray, own: np.ndarray, other: np.ndarray, names: tuple[str, str]):
+        mixed = batch.column("vec_id").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        copies = other[task]
+        at = np.repeat(np.arange(len(task)), copies)
+        part = ((mixed >> np.uint64(32)).astype(np.int64) % own[task])[at]
+        met = np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies)
+        dealt = {"task": task[at], names[0]: part, names[1]: met}
+        keys = ["task", "row_part", "query_part"]
+        rest = batch.drop_columns("task") if "task" in batch.schema.names else batch
+        columns = [pa.array(dealt[key].astype(np.int32)) for key in keys]
+        return pa.RecordBatch.from_arrays([*columns, *rest.take(pa.array(at)).columns], [*keys, *rest.schema.names])
 
     def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return self._deal(batches, self._row_parts, self._query_parts, ["row_part", "query_part"])
+        for batch in batches:
+            task = self.task_of[batch.column("leaf").to_numpy()]
+            yield self._deal(batch, task, self.row_parts, self.query_parts, ("row_part", "query_part"))
 
     def queries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return self._deal(batches, self._query_parts, self._row_parts, ["query_part", "row_part"])
+        for batch in batches:
+            task = batch.column("task").to_numpy()
+            yield self._deal(batch, task, self.query_parts, self.row_parts, ("query_part", "row_part"))
+
+
+def _compare_leaves(rows: pa.Table, asking: pa.Table, k: int) -> pa.Table:
+    """The best ``k`` that each query finds in the leaves of one task that it visits."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if rows.num_rows and asking.num_rows:
+        queries, query_ids = _matrix(asking["vector"].combine_chunks()), asking["vec_id"].to_numpy()
+        vectors, row_ids = _matrix(rows["vector"].combine_chunks()), rows["vec_id"].to_numpy()
+        leaf, visited = rows["leaf"].to_numpy(), asking["leaves"].combine_chunks()
+        wanted, visitor = visited.flatten().to_numpy(), visited.value_parent_indices().to_numpy()
+        for each in np.unique(leaf):
+            own, other = visitor[wanted == each], np.flatnonzero(leaf == each)
+            at, near, scores = nearest(queries[own], query_ids[own], vectors[other], row_ids[other], k)
+            found.append((query_ids[own][at], near, scores))
+    query, near, score = map(np.concatenate, zip(*found))
+    best = np.lexsort((near, -score, query))
+    query, near, score = query[best], near[best], score[best]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return pa.table({"query_id": query[kept], "vec_id": near[kept], "score": score[kept]})
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -248,43 +274,34 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     for row in placed.groupBy("leaf").count().collect():
         sizes[row["leaf"]] = row["count"]
 
+    deal = Dealer(sizes)
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each leaf visited: the calibrated number, and on until ``k`` others are in sight."""
+        """Visit the calibrated number of leaves, and on until ``k`` others are in sight; one row for each task."""
         for batch in batches:
-            at, leaves = [], []
+            at, tasks, leaves = [], [], []
             for row, query in enumerate(_matrix(batch.column("vector"))):
-                seen = 0
+                seen, visited = 0, {}
                 for number, leaf in enumerate(tree.value.visits(query)):
                     if number >= widest and seen > k:
                         break
                     seen += sizes[leaf]
-                    at.append(row)
-                    leaves.append(leaf)
-            taken = batch.take(pa.array(at, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(leaves, pa.int32())], ["vec_id", "vector", "leaf"])
+                    visited.setdefault(deal.task_of[leaf], []).append(leaf)
+                at += [row] * len(visited)
+                tasks += visited.keys()
+                leaves += visited.values()
+            columns = [*batch.take(pa.array(at, pa.int64())).columns, pa.array(tasks, pa.int32())]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(leaves, pa.list_(pa.int32()))], ["vec_id", "vector", "task", "leaves"]
+            )
 
-    visiting = stored(
-        asked.select(F.col("vec_id").cast("long"), "vector").mapInArrow(visit, f"vec_id long, vector {kind}, leaf int")
-    )
-    visitors = np.zeros(tree.value.leaves, dtype=np.int64)
-    for row in visiting.groupBy("leaf").count().collect():
-        visitors[row["leaf"]] = row["count"]
-    deal = Dealer(sizes, visitors)
+    asking = asked.select(F.col("vec_id").cast("long"), "vector")
+    visiting = stored(asking.mapInArrow(visit, f"vec_id long, vector {kind}, task int, leaves array<int>"))
+    deal.set_visitors({row["task"]: row["count"] for row in visiting.groupBy("task").count().collect()})
     left = placed.mapInArrow(deal.rows, f"{deal.columns}, vec_id long, vector {kind}, leaf int")
-    right = visiting.mapInArrow(deal.queries, f"{deal.columns}, vec_id long, vector {kind}, leaf int")
-
-    def compare(rows: pa.Table, asking: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if rows.num_rows and asking.num_rows:
-            vectors, ids, leaves = zip(*[
-                (_matrix(t["vector"].combine_chunks()), t["vec_id"].to_numpy(), t["leaf"].to_numpy()) for t in (asking, rows)
-            ])
-            for leaf in np.intersect1d(*leaves):
-                own, other = (np.flatnonzero(side == leaf) for side in leaves)
-                at, near, scores = nearest(vectors[0][own], ids[0][own], vectors[1][other], ids[1][other], k)
-                found.append((ids[0][own][at], near, scores))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
-
+    right = visiting.mapInArrow(deal.queries, f"{deal.columns}, vec_id long, vector {kind}, leaves array<int>")
     keys = ["task", "row_part", "query_part"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score double")
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+        lambda rows, asking: _compare_leaves(rows, asking, k), "query_id long, vec_id long, score double"
+    )
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
