@@ -28,7 +28,7 @@ PART_BYTES = 2048
 #: Goes before each part; zstandard stores what it cannot shorten as it is, which would hide matches in a short text.
 PADDING = b" " * 96
 #: A margin below this share of the second smallest size is a rejection.
-LEAST_MARGIN = 0.01
+LEAST_MARGIN = 0.002
 #: Shorter texts can have no margin in any language, so that theirs says nothing against them.
 TELLING_CHARS = 256
 UNDETERMINED = "und"
