@@ -33,10 +33,9 @@ def is_json_object(v: Column) -> Column:
     return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
-def json_extract_field(text_or_variant: Column | str, field: str, type_: str = "string") -> Column:
-    """Read one top-level field of a JSON message as ``type_``; absent or bad gives null."""
-    col = _c(text_or_variant)
-    return F.try_variant_get(col, _path(field), type_)
+def json_extract_field(text: Column | str, field: str, type_: str = "string") -> Column:
+    """Read one top-level field of a JSON message given as text; absent or bad gives null."""
+    return F.try_variant_get(parse_message(text), _path(field), type_)
 
 
 def variant_field(v: Column, field: str) -> Column:

@@ -28,7 +28,7 @@ def _c(x: Column | str) -> Column:
 def floor_seconds(ms: Column | str) -> Column:
     """``floor(ms / 1000)`` computed exactly on integers (negative times round down)."""
     m = _c(ms).cast("bigint")
-    return ((m - F.pmod(m, F.lit(1000))) / F.lit(1000)).cast("bigint")
+    return F.call_function("div", m - F.pmod(m, F.lit(1000)), F.lit(1000))
 
 
 def _seconds_to_text(seconds: Column, zone: str) -> Column:

@@ -5,7 +5,7 @@ The current row of a key is decided by its entry with the largest ``seq``
 Only ``seq`` order matters, never arrival order, so an older update that
 arrives after a delete leaves the key deleted.
 
-The current state is one hash aggregate (``max_by``) per key: partial
+The current state is one aggregate (``max_by``) per key: partial
 aggregation collapses a frequently updated key map-side, so a hot key costs
 one row per input partition in the shuffle, not one per change.
 """
@@ -38,7 +38,24 @@ def current_state(changes: DataFrame, spec: TableSpec, extra: tuple[str, ...] =
         .groupBy("key_id")
         .agg(F.max_by(F.struct(F.col("op"), *[F.col(c) for c in cols]), _seq_order()).alias("r"))
     )
-    return latest.where(F.col("r.op") != F.lit(DELETE)).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    return latest.where(~F.col("r.op").eqNullSafe(DELETE)).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def deciding_entries(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key ever seen: ``key_id, seq, is_deleted`` and the row's columns, null for a deleted key.
+
+    Keeping the markers of deleted keys stops an older change that arrives
+    later from reviving them.
+    """
+    others = [c for c in spec.column_names if c != spec.key]
+    latest = (
+        changes.where(F.col("key_id").isNotNull())
+        .groupBy("key_id")
+        .agg(F.max_by(F.struct("seq", "op", *others), _seq_order()).alias("r"))
+        .select("key_id", F.col("r.seq").alias("seq"), F.col("r.op").eqNullSafe(DELETE).alias("is_deleted"), "r")
+    )
+    values = [F.when(~F.col("is_deleted"), F.col(f"r.{c}")).alias(c) for c in others]
+    return latest.select(F.col("key_id").alias(spec.key), "seq", "is_deleted", *values)
 
 
 def version_history(changes: DataFrame, spec: TableSpec) -> DataFrame:
@@ -52,7 +69,7 @@ def version_history(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return (
         changes.where(F.col("key_id").isNotNull())
         .withColumn("valid_to_seq", F.lead("seq").over(w))
-        .where(F.col("op") != F.lit(DELETE))
+        .where(~F.col("op").eqNullSafe(DELETE))
         .select(*spec.column_names, F.col("seq").alias("valid_from_seq"), "valid_to_seq")
     )
 
@@ -75,8 +92,8 @@ def keyed_changelog(changes: DataFrame, spec: TableSpec, extra: tuple[str, ...]
         .withColumn("_prev_op", F.lag("op").over(w))
         .withColumn("_prev", F.lag("_row").over(w))
     )
-    present = F.col("_prev_op").isNotNull() & (F.col("_prev_op") != F.lit(DELETE))
-    is_delete = F.col("op") == F.lit(DELETE)
+    present = F.col("_prev").isNotNull() & ~F.col("_prev_op").eqNullSafe(DELETE)
+    is_delete = F.col("op").eqNullSafe(DELETE)
 
     old_kind = F.when(present, F.when(is_delete, F.lit("-D")).otherwise(F.lit("-U")))
     new_kind = F.when(~is_delete, F.when(present, F.lit("+U")).otherwise(F.lit("+I")))

@@ -9,6 +9,7 @@ from changeyard import settings
 from changeyard.operators.decode import change_stream_images, changes_only
 from changeyard.operators.lateness import late_entries
 from changeyard.schemas import SNAPSHOT_TABLES
+from changeyard.session import run_folder
 from changeyard.sources.feed import distinct_messages, feed_entries, quarantine, topic_messages
 from changeyard.tables import load_plant_tables
 
@@ -30,9 +31,10 @@ def topic_source_job(spark: SparkSession, folder: str, topic: str = "military_dr
 
 
 def envelope_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed messages no job can decode, with the first failing check."""
-    feed = load_plant_tables(spark, folder).feed
-    return quarantine(feed).drop("value")
+    """Write feed messages no job can decode to a side table, unchanged; return where they are and why."""
+    side_table = run_folder(spark, "quarantine")
+    quarantine(load_plant_tables(spark, folder).feed).write.parquet(side_table)
+    return spark.read.parquet(side_table).drop("value")
 
 
 def feed_distinct_messages_job(spark: SparkSession, folder: str) -> DataFrame:

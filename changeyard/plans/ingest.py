@@ -19,11 +19,12 @@ from changeyard.plans.station_progress import station_progress
 from changeyard.schemas import MILITARY_DRAW, PLM_LABLE, PROJECT, PROJECT_STATION, TableSpec
 from changeyard.session import run_folder
 from changeyard.sources.binlog import (
+    allowed,
     distinct_records,
+    matching,
     routed_by_mapping,
     routed_by_table,
     single_table,
-    with_names,
 )
 from changeyard.sources.topics import read_topic, write_topics
 from changeyard.tables import load_plant_tables
@@ -69,9 +70,7 @@ def keyed_from_records(records: DataFrame, database: str, spec: TableSpec) -> Da
     with the largest ``log_pos`` decides; a delete removes the id and a
     truncate removes every id whose deciding record precedes it.
     """
-    named = with_names(distinct_records(records)).where(
-        F.col("topic_ok") & (F.col("database") == F.lit(database)) & (F.col("table_name") == F.lit(spec.name))
-    )
+    named = distinct_records(matching(records, allowed(database, [spec.name])))
     after = F.try_parse_json("after")
     before = F.try_parse_json("before")
     key = F.coalesce(
@@ -81,17 +80,13 @@ def keyed_from_records(records: DataFrame, database: str, spec: TableSpec) -> Da
     changes = named.where(F.col("op") != F.lit(_TRUNCATE_OP)).withColumn("key_id", key)
     latest = (
         changes.where(F.col("key_id").isNotNull())
-        .groupBy("database", "table_name", "key_id")
+        .groupBy("key_id")
         .agg(F.max_by(F.struct("log_pos", "op", "after"), "log_pos").alias("r"))
     )
-    truncates = (
-        named.where(F.col("op") == F.lit(_TRUNCATE_OP))
-        .groupBy("database", "table_name")
-        .agg(F.max("log_pos").alias("truncated_at"))
-    )
-    live = latest.join(truncates, ["database", "table_name"], "left").where(
+    last_truncate = named.where(F.col("op") == F.lit(_TRUNCATE_OP)).agg(F.max("log_pos"))
+    live = latest.where(
         (F.col("r.op") != F.lit(_DELETE_OP))
-        & (F.col("truncated_at").isNull() | (F.col("r.log_pos") > F.col("truncated_at")))
+        & (F.col("r.log_pos") > F.coalesce(last_truncate.scalar(), F.lit(-(2**63)).cast("bigint")))
     )
     return live.select(*decode_image(F.try_parse_json("r.after"), spec))
 

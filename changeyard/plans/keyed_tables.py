@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from changeyard import settings
 from changeyard.operators.decode import ChangeStreams, table_changes
-from changeyard.operators.keyed import current_state, keyed_changelog, version_history
+from changeyard.operators.keyed import current_state, deciding_entries, keyed_changelog, version_history
 from changeyard.operators.transient import drop_transient, mark_transient
 from changeyard.schemas import MILITARY_DRAW, PLM_LABLE, PROJECT, PROJECT_STATION, TableSpec
 from changeyard.tables import load_plant_tables
@@ -98,6 +98,12 @@ def project_keyed_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
     return project_keyed_changelog(load_plant_tables(spark, folder))
 
 
+def keyed_project_station_tombstones_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The current station table with markers for deleted stations."""
+    changes = table_changes(load_plant_tables(spark, folder), PROJECT_STATION, settings.SNAPSHOT_SEQ)
+    return deciding_entries(changes, PROJECT_STATION)
+
+
 def drop_transient_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed plan table as written: transient columns left out, order kept."""
     keyed = keyed_table(load_plant_tables(spark, folder), MILITARY_DRAW)

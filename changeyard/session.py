@@ -37,3 +37,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of a job, under the checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), purpose, uuid.uuid4().hex)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the completely written folders ``batch_id=<n>`` under ``root``, in order."""
+    if not path_exists(spark, root):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(root)
+    names = [s.getPath().getName() for s in target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)]
+    ids = [int(n.partition("=")[2]) for n in names if n.startswith("batch_id=")]
+    return sorted(i for i in ids if path_exists(spark, f"{root}/batch_id={i}/_SUCCESS"))

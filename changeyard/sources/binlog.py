@@ -18,7 +18,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeyard.sources.feed import spread
 from changeyard.functions.names import normalize_operation, qualified_name_parts, split_qualified_name
 
 MALFORMED_TOPIC = "malformed_topic"
@@ -26,7 +25,7 @@ MALFORMED_TOPIC = "malformed_topic"
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One record per ``log_pos``; replayed copies share it."""
-    return spread(records, "log_pos").dropDuplicates(["log_pos"])
+    return records.dropDuplicates(["log_pos"])
 
 
 def with_names(records: DataFrame) -> DataFrame:
@@ -63,18 +62,21 @@ def allowed(database: str | None, tables: Iterable[str]) -> Column:
     return cond
 
 
+def matching(records: DataFrame, condition: Column) -> DataFrame:
+    """Named records that match ``condition``, copies included; these are dropped after it, not before."""
+    return with_names(records).where(F.col("topic_ok") & condition)
+
+
 def envelopes(records: DataFrame, condition: Column) -> DataFrame:
-    """Envelopes of well-named records matching ``condition``: ``log_pos, table_name, value``."""
-    named = with_names(distinct_records(records))
-    return named.where(F.col("topic_ok") & condition).select(
+    """Envelopes of well-named records matching ``condition``: ``log_pos, database, table_name, value``."""
+    return distinct_records(matching(records, condition)).select(
         "log_pos", "database", "table_name", envelope_json().alias("value")
     )
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
     """Records whose topic has fewer than three parts, with the reason."""
-    named = with_names(distinct_records(records))
-    return named.where(~F.col("topic_ok")).select(
+    return distinct_records(with_names(records).where(~F.col("topic_ok"))).select(
         "log_pos", "topic", "op", "ts_ms", "before", "after", F.lit(MALFORMED_TOPIC).alias("reason")
     )
 

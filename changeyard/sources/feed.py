@@ -39,21 +39,6 @@ def restrict_seq(feed: DataFrame, after_seq: int | None = None, upto_seq: int |
     return feed
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan yields fewer partitions than cores.
-
-    A feed stored as a few large files would otherwise be parsed by a few
-    tasks.  Partitioning on the key that the next aggregation groups by means
-    that aggregation needs no second exchange.  Inputs that already have
-    enough partitions (the normal case on a cluster) are left alone, keeping
-    map-side combining ahead of the shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add the parsed envelope fields to each message.
 
@@ -76,23 +61,29 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 
 def failure_reason(known_tables: Iterable[str] = KNOWN_TABLES) -> Column:
-    """First failed check of a parsed message, or null when it passes all of them."""
+    """First failed check of a feed message, or null when it passes all of them.
+
+    The message is bound to a lambda variable, so that its text is parsed once
+    however many checks look at it.
+    """
     known = list(known_tables)
-    return (
-        F.when(~F.col("is_object"), F.lit(BAD_JSON))
-        .when(~F.col("after_is_object"), F.lit(NO_AFTER))
-        .when(
-            F.col("table_name").isNull()
-            | ~F.col("table_name").isin(known)
-            | (F.col("table_name") != F.col("topic")),
-            F.lit(UNKNOWN_TABLE),
+
+    def check(msg: Column) -> Column:
+        table = F.try_variant_get(msg, "$.tableName", "string")
+        known_here = F.coalesce(table.isin(known) & (table == F.col("topic")), F.lit(False))
+        return (
+            F.when(~is_json_object(msg), F.lit(BAD_JSON))
+            .when(~is_json_object(variant_field(msg, "after")), F.lit(NO_AFTER))
+            .when(~known_here, F.lit(UNKNOWN_TABLE))
         )
-    )
+
+    return F.transform(F.array(parse_message("value")), check)[0]
 
 
 def is_usable() -> Column:
     """A parsed message whose ``after`` is an object and whose table names its topic."""
-    return F.col("is_object") & F.col("after_is_object") & (F.col("table_name") == F.col("topic"))
+    usable = F.col("is_object") & F.col("after_is_object") & (F.col("table_name") == F.col("topic"))
+    return F.coalesce(usable, F.lit(False))
 
 
 def row_key(after: Column, before: Column, key: str = "id") -> Column:
@@ -116,12 +107,11 @@ def feed_entries(
     Columns: ``seq, table_name, database, type, key_id, after, arrival_ts``;
     ``after`` is the VARIANT row image and ``key_id`` the row key (from
     ``before`` when ``after`` is empty).  The topic and
-    seq filters reach the parquet scan; the de-duplication is one hash
-    aggregate on ``seq`` with map-side combining, so copies of a hot message
-    collapse before the shuffle.
+    seq filters reach the parquet scan; the de-duplication is one aggregate on
+    ``seq`` that combines copies within a task before the shuffle.
     """
     names = list(tables)
-    raw = spread(restrict_seq(feed, after_seq, upto_seq).where(F.col("topic").isin(names)), "seq")
+    raw = restrict_seq(feed, after_seq, upto_seq).where(F.col("topic").isin(names))
     parsed = parse_feed(raw)
     entry = F.struct(
         is_usable().alias("usable"),
@@ -151,8 +141,7 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     cols = ["seq", "topic", "kafka_partition", "kafka_offset", "arrival_ts", "value"]
     order = F.struct(*[F.col(c) for c in _DELIVERY_ORDER])
     return (
-        spread(feed, "seq")
-        .groupBy("seq")
+        feed.groupBy("seq")
         .agg(F.min_by(F.struct(*[F.col(c) for c in cols[1:]]), order).alias("m"))
         .select("seq", "m.*")
     )
@@ -162,11 +151,11 @@ def quarantine(feed: DataFrame, known_tables: Iterable[str] = KNOWN_TABLES) -> D
     """Messages no job can decode, once per delivery, with the first failing reason.
 
     Columns: ``topic, kafka_partition, kafka_offset, seq, reason, value``; the
-    value is kept unchanged so the message can be replayed after repair.
+    value is kept unchanged so the message can be replayed after repair.  Only
+    failing messages are shuffled.
     """
-    deliveries = spread(feed, "kafka_offset").dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
-    checked = parse_feed(deliveries).withColumn("reason", failure_reason(known_tables))
-    return checked.where(F.col("reason").isNotNull()).select(
+    failed = feed.withColumn("reason", failure_reason(known_tables)).where(F.col("reason").isNotNull())
+    return failed.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).select(
         "topic", "kafka_partition", "kafka_offset", "seq", "reason", "value"
     )
 
@@ -174,7 +163,7 @@ def quarantine(feed: DataFrame, known_tables: Iterable[str] = KNOWN_TABLES) -> D
 def topic_messages(feed: DataFrame, topic: str) -> DataFrame:
     """Every message of one topic as stored, once per (partition, offset)."""
     return (
-        spread(feed.where(F.col("topic") == F.lit(topic)), "kafka_offset")
+        feed.where(F.col("topic") == F.lit(topic))
         .select("kafka_partition", "kafka_offset", "seq", "value")
         .dropDuplicates(["kafka_partition", "kafka_offset"])
     )

@@ -3,21 +3,22 @@
 Spark's JDBC writer matches DataFrame columns to table columns by name.  To
 bind fields by position (the first field to the first target column, and so
 on) the rows are renamed to the target's column list first.  Writes are
-batched with the driver's ``batchsize`` option; in a streaming job the
-micro-batch id is recorded beside the rows so a replayed batch is not
-written twice.
+batched with the driver's ``batchsize`` option.  In a streaming job each row
+carries its micro-batch id and a key of its own within the batch, so that a
+replay adds exactly the rows that are missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeyard.operators.transient import drop_transient
 
 BATCH_ID = "_batch_id"
+ROW_KEY = "_row_key"
 
 
 def bind_by_position(rows: DataFrame, target_columns: Sequence[str]) -> DataFrame:
@@ -52,32 +53,45 @@ def jdbc_append(
     out.write.jdbc(url=url, table=table, mode="append", properties=props)
 
 
+def with_row_keys(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``_batch_id`` and ``_row_key``: a hash of the row and its number among equal rows.
+
+    The keys depend on the rows alone, so a replayed batch gets the same ones.
+    """
+    number = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(1)))
+    key = F.concat_ws("-", F.sha2(F.to_json(F.struct(*rows.columns)), 256), number)
+    return rows.select("*", F.lit(batch_id).cast("bigint").alias(BATCH_ID), key.alias(ROW_KEY))
+
+
 def idempotent_batch_writer(
-    url: str,
-    table: str,
+    written_keys: Callable[[SparkSession, int], DataFrame],
+    append: Callable[[DataFrame], None],
     target_columns: Sequence[str] | None = None,
-    batch_size: int = 1000,
-    properties: dict[str, str] | None = None,
 ):
-    """``foreachBatch`` function appending each micro-batch once.
+    """``foreachBatch`` function that adds each row of a micro-batch once.
 
-    The batch id goes to the ``_batch_id`` column; before writing, the target
-    is probed for that id and a batch already present is skipped, so a
-    restart that replays the last micro-batch adds nothing.
+    ``written_keys`` gives the ``_row_key`` of a batch's rows that the target
+    holds already and ``append`` adds rows (see :func:`jdbc_steps`).  An error
+    in either fails the batch, and Spark replays it; a batch of which a part
+    was written is completed.
     """
-    props = dict(properties or {})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        probe = f"(SELECT 1 AS seen FROM {table} WHERE {BATCH_ID} = {int(batch_id)}) AS probe"
-        try:
-            seen = spark.read.jdbc(url, probe, properties=props).limit(1).count() > 0
-        except Exception:
-            seen = False
-        if seen:
-            return
-        out = bind_by_position(batch, target_columns) if target_columns else drop_transient(batch)
-        out = out.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        jdbc_append(out, url, table, batch_size=batch_size, properties=props)
+        rows = bind_by_position(batch, target_columns) if target_columns else drop_transient(batch)
+        append(with_row_keys(rows, batch_id).join(written_keys(batch.sparkSession, batch_id), ROW_KEY, "left_anti"))
 
     return write
+
+
+def jdbc_steps(url: str, table: str, batch_size: int = 1000, properties: dict[str, str] | None = None):
+    """The two steps of :func:`idempotent_batch_writer` for a JDBC table."""
+    props = dict(properties or {})
+
+    def written_keys(spark: SparkSession, batch_id: int) -> DataFrame:
+        query = f"(SELECT {ROW_KEY} FROM {table} WHERE {BATCH_ID} = {int(batch_id)}) AS written"
+        return spark.read.jdbc(url, query, properties=props)
+
+    def append(rows: DataFrame) -> None:
+        jdbc_append(rows, url, table, batch_size=batch_size, properties=props)
+
+    return written_keys, append

@@ -5,7 +5,8 @@ would drop the late matches these reports must keep.  Instead each
 micro-batch (in ``foreachBatch``):
 
 1. stores its decoded row images per input under ``state/<table>/batch_id=<n>``
-   (overwrite, so a replay replaces its own folder);
+   (overwrite, so a replay replaces its own folder), less those whose ``seq``
+   an earlier batch has stored: a message sent twice counts once;
 2. finds the *affected* left rows: new ones, plus stored ones that a new right
    row joins (semi-joins on the join keys, both direct and through the chain);
 3. runs the batch report for just those left rows on the state before and
@@ -32,6 +33,7 @@ from changeyard.operators.decode import decoded_entries, snapshot_changes
 from changeyard.plans.drawing_details import drawing_details
 from changeyard.plans.station_progress import station_progress
 from changeyard.schemas import MILITARY_DRAW, PLM_LABLE, PROJECT, PROJECT_STATION, TableSpec
+from changeyard.session import finished_batches
 from changeyard.sources.feed import feed_entries
 
 BATCH = "batch_id"
@@ -89,7 +91,11 @@ class MaintainedReport:
         entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for spec in self.specs:
-                self._write_state(spec.name, decoded_entries(entries, spec), batch_id)
+                rows = decoded_entries(entries, spec)
+                if any(b < batch_id for b in finished_batches(self.spark, self._state(spec.name))):
+                    earlier = self._read_state(spec.name).where(F.col(BATCH) < batch_id).select("seq")
+                    rows = rows.join(earlier, "seq", "left_anti").select(rows.columns)
+                self._write_state(spec.name, rows, batch_id)
         finally:
             entries.unpersist()
         state = {s.name: self._read_state(s.name) for s in self.specs}

@@ -72,7 +72,7 @@ def test_keyed_store_merges_batches(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     staged = _split(os.path.join(folder, "change_feed.parquet"), os.path.join(scratch, "staged"), 3)
     feed_dir = os.path.join(scratch, "feed")
-    store = KeyedTableStore(spark, os.path.join(scratch, "keyed"), PROJECT_STATION, buckets=8)
+    store = KeyedTableStore(spark, os.path.join(scratch, "keyed"), PROJECT_STATION, merge_every=1)
     store.seed(load_plant_tables(spark, folder).snapshot("project_station"))
     writer = store.batch_writer(after_seq=settings.SNAPSHOT_SEQ)
     _move_in(staged, feed_dir, [0, 1, 2])
