@@ -29,7 +29,9 @@ from tokenizers import Tokenizer
 from changeyard.llm.tokens import Memo, as_bytes, byte_characters, read_definition
 
 #: Arcs that a process remembers; then it starts anew.
-ARCS = 800_000
+ARCS = 500_000
+#: Words, and parts of a text between spaces, that it remembers.
+WORDS = 250_000
 
 #: Unicode white space.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -136,9 +138,8 @@ class ByteBpe:
         self._labels |= {t["id"]: t["content"].encode() for t in data["added_tokens"]}
         self._as_byte = as_byte
         self._split_words = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
-        self._words = Memo(lambda word: as_bytes(self._automaton.encode(word.encode())))
-        self._first = Memo(self._pieces)
-        self._later = Memo(lambda part: self._pieces(" " + part))
+        self._words = Memo(lambda word: as_bytes(self._automaton.encode(word.encode())), WORDS)
+        self._later = Memo(lambda part: self._pieces(" " + part), WORDS)
 
     def _pieces(self, part: str) -> bytes:
         if part.isascii() or max(part) < "\u0250":
@@ -155,7 +156,7 @@ class ByteBpe:
                 found.append(self._special[section])
             elif section:
                 first, *later = _CUT.split(section)
-                found.append(self._first[first])
+                found.append(self._pieces(first))
                 found.extend(map(self._later.__getitem__, later))
         return b"".join(found)
 

@@ -42,14 +42,14 @@ def as_bytes(ids: list[int]) -> bytes:
 class Memo(dict):
     """Ids of a word as little-endian unsigned 32-bit integers, worked out when first asked for."""
 
-    def __init__(self, find) -> None:
+    def __init__(self, find, most: int = MEMORY) -> None:
         super().__init__()
-        self._find = find
+        self._find, self._most = find, most
 
     def __missing__(self, word: str) -> bytes:
         ids = self._find(word)
         if len(word) <= LONGEST_KEPT:
-            if len(self) >= MEMORY:
+            if len(self) >= self._most:
                 self.clear()
             self[word] = ids
         return ids
