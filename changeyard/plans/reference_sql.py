@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from changeyard.schemas import MILITARY_DRAW, PLM_LABLE, PROJECT, PROJECT_STATION, SNAPSHOT_TABLES, TableSpec
+
 CHANGE_STREAMS = (Path(__file__).with_name("change_streams.sql")).read_text()
 
 _FMT = "strftime(timezone('Asia/Shanghai', to_timestamp(floor({x} / 1000))), '%Y-%m-%d %H:%M:%S')"
@@ -148,6 +150,98 @@ SELECT {PLAN_COLUMNS}, seq AS valid_from_seq, valid_to_seq FROM (
 ) WHERE op <> 'delete'
 """
 
+def _image_value(image: str, column: str, type_: str) -> str:
+    text = f"{image} ->> '$.{column}'"
+    return text if type_ == "string" else f"TRY_CAST({text} AS {type_})"
+
+
+def _audited_columns(spec: TableSpec) -> str:
+    """The updates of one table, one row per column with both values as text."""
+    pairs = ", ".join(
+        f"{{'c': '{c}', 'o': CAST({_image_value('before', c, t)} AS VARCHAR), 'n': CAST({_image_value('after', c, t)} AS VARCHAR)}}"
+        for c, t in spec.columns
+    )
+    return f"""SELECT table_name, TRY_CAST(after ->> '$.id' AS BIGINT) AS id, seq, unnest([{pairs}]) AS p
+FROM feed_entries WHERE table_name = '{spec.name}' AND op = 'update'"""
+
+
+COLUMN_AUDIT_TRAIL = f"""
+SELECT table_name, id, seq, p.c AS column_name, p.o AS old_value, p.n AS new_value
+FROM ({" UNION ALL ".join(_audited_columns(s) for s in SNAPSHOT_TABLES)})
+WHERE p.o IS DISTINCT FROM p.n
+"""
+
+FEED_SCHEMA_DRIFT = f"""
+, fields AS (
+    SELECT table_name, seq, after, unnest(json_keys(after)) AS field FROM feed_entries
+),
+typed AS (
+    SELECT table_name, field, seq,
+           CASE json_type(json_extract(after, '$."' || field || '"'))
+               WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+               WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+    FROM fields
+)
+SELECT table_name, field, json_type, count(*) AS images, min(seq) AS first_seq, max(seq) AS last_seq,
+       {" OR ".join(f"(table_name = '{s.name}' AND field IN {tuple(s.column_names)})" for s in SNAPSHOT_TABLES)} AS declared
+FROM typed GROUP BY table_name, field, json_type
+"""
+
+
+def _gaps(spec: TableSpec, changes: str) -> str:
+    """The entries of one table beside the entry before them, both rows as structs of the table's columns."""
+
+    def before(column: str, type_: str) -> str:
+        value = _image_value("f.before", column, type_)
+        return f"COALESCE({value}, 0)" if column in spec.primitives else value
+
+    old = ", ".join(f"'{c}': {before(c, t)}" for c, t in spec.columns)
+    new = ", ".join(f"'{c}': {c}" for c in spec.column_names)
+    return f"""
+SELECT '{spec.name}' AS table_name, x.key_id AS id, x.seq, x.op AS type, x.previous_seq,
+       CASE WHEN x.op = 'insert' AND x.previous_op <> 'delete' THEN 'unexpected_insert'
+            WHEN x.op IN ('update', 'delete') AND COALESCE(x.previous_op, 'delete') = 'delete' THEN 'no_predecessor'
+            WHEN x.op IN ('update', 'delete') AND {{{old}}} IS DISTINCT FROM x.previous_row THEN 'differs' END AS reason
+FROM (
+    SELECT seq, op, key_id, lag(seq) OVER w AS previous_seq, lag(op) OVER w AS previous_op, lag({{{new}}}) OVER w AS previous_row
+    FROM {changes} WHERE key_id IS NOT NULL WINDOW w AS (PARTITION BY key_id ORDER BY seq NULLS FIRST)
+) x JOIN feed_entries f ON x.seq = f.seq"""
+
+
+LOST_CHANGES = f"""
+SELECT * FROM ({" UNION ALL ".join([
+    _gaps(PROJECT, "project_changes"), _gaps(PROJECT_STATION, "station_changes"),
+    _gaps(MILITARY_DRAW, "plan_changes"), _gaps(PLM_LABLE, "release_changes"),
+])}) WHERE reason IS NOT NULL
+"""
+
+PROJECT_PHASE_DELAYS = """
+, phases AS (
+    SELECT key_id AS id, arg_max(op, seq) AS op,
+           arg_max({'project_id': TRY_CAST(after ->> '$.project_id' AS BIGINT), 'phase': after ->> '$.phase',
+                    'plan_end': TRY_CAST(after ->> '$.plan_end' AS BIGINT)}, seq) AS r,
+           arg_min({'e': TRY_CAST(CASE WHEN COALESCE(CAST(before AS VARCHAR), '{}') = '{}' THEN after ELSE before END
+                                  ->> '$.plan_end' AS BIGINT)}, seq).e AS first_plan_end
+    FROM feed_entries WHERE table_name = 'project_plan' AND key_id IS NOT NULL GROUP BY key_id
+)
+SELECT p.id, p.r.project_id AS project_id, k.project_num, p.r.phase AS phase, p.first_plan_end,
+       p.r.plan_end AS plan_end, p.r.plan_end - p.first_plan_end AS delay_ms
+FROM phases p LEFT JOIN keyed_project k ON p.r.project_id = k.id WHERE p.op <> 'delete'
+"""
+
+PROJECT_PROGRESS = """
+, report AS ({report})
+, per_station AS (
+    SELECT id, bool_or(actual_draw_time IS NOT NULL) AS issued,
+           COALESCE(bool_or(plan_draw_time < '2024-04-01 00:00:00'), false) AS due
+    FROM report GROUP BY id
+)
+SELECT p.id, p.project_num, p.project_name, count(s.id) AS stations, COALESCE(sum(s.drawings), 0) AS plan_drawings,
+       COALESCE(sum(s.real_drawings), 0) AS actual_numbers, count(*) FILTER (r.issued) AS issued_stations,
+       count(*) FILTER (r.due AND NOT r.issued) AS overdue_stations
+FROM keyed_project p LEFT JOIN keyed_station s ON s.project_id = p.id LEFT JOIN per_station r ON r.id = s.id
+GROUP BY p.id, p.project_num, p.project_name
+"""
 
 CAPTURE_RECORDS = """
 WITH records AS (
@@ -262,6 +356,11 @@ def reference_queries() -> dict[str, str]:
     out["military_draw_history"] = _with(MILITARY_DRAW_HISTORY)
     out["cdc_changes_only"] = _with(CHANGES_ONLY)
     out["envelope_validation"] = _with(ENVELOPE_VALIDATION)
+    out["column_audit_trail"] = _with(COLUMN_AUDIT_TRAIL)
+    out["feed_schema_drift"] = _with(FEED_SCHEMA_DRIFT)
+    out["lost_changes"] = _with(LOST_CHANGES)
+    out["project_phase_delays"] = _with(PROJECT_PHASE_DELAYS, KEYED_TABLES)
+    out["project_progress"] = _with(PROJECT_PROGRESS.format(report=upsert_sp), KEYED_TABLES)
     out["late_changes"] = _with(LATE_CHANGES)
     out["feed_distinct_messages"] = FEED_DISTINCT_MESSAGES
     out["topic_source"] = TOPIC_SOURCE

@@ -27,3 +27,6 @@ TOPIC_MAPPING = {
     "military_draw": "ods_military_draw",
     "project_station": "ods_project_station",
 }
+
+#: Local time at which unissued stations with an earlier planned acceptance count as overdue.
+PROGRESS_DUE = "2024-04-01 00:00:00"

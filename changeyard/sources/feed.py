@@ -86,32 +86,41 @@ def is_usable() -> Column:
     return F.coalesce(usable, F.lit(False))
 
 
+def is_empty_image(image: Column) -> Column:
+    """True for ``{}``, false for any other object, null for anything else."""
+    return F.size(F.try_variant_get(image, "$", "map<string,variant>")) == 0
+
+
 def row_key(after: Column, before: Column, key: str = "id") -> Column:
     """Row key from ``after``, or from ``before`` when ``after`` is ``{}``.
 
     Numeric strings such as ``"7"`` are converted.
     """
     after_key = decode_field(after, key, "bigint")
-    empty_after = F.size(F.try_variant_get(after, "$", "map<string,variant>")) == 0
-    return F.when(after_key.isNotNull(), after_key).when(empty_after, decode_field(before, key, "bigint"))
+    return F.when(after_key.isNotNull(), after_key).when(is_empty_image(after), decode_field(before, key, "bigint"))
 
 
 def feed_entries(
     feed: DataFrame,
-    tables: Iterable[str],
+    tables: Iterable[str] | None,
     after_seq: int | None = None,
     upto_seq: int | None = None,
+    values: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Usable messages of ``tables``, one per distinct ``seq`` (earliest delivery wins).
+    """Usable messages of ``tables`` (None: of every topic), one per distinct ``seq`` (earliest delivery wins).
 
-    Columns: ``seq, table_name, database, type, key_id, after, arrival_ts``;
-    ``after`` is the VARIANT row image and ``key_id`` the row key (from
-    ``before`` when ``after`` is empty).  The topic and
+    Columns: ``seq, table_name, database, type, key_id, arrival_ts`` and
+    ``after``, the VARIANT row image; ``key_id`` is the row key (from
+    ``before`` when ``after`` is empty).  ``values`` replaces ``after`` by other
+    columns computed from the parsed message (see :func:`parse_feed`), so that
+    only those are shuffled.  The topic and
     seq filters reach the parquet scan; the de-duplication is one aggregate on
     ``seq`` that combines copies within a task before the shuffle.
     """
-    names = list(tables)
-    raw = restrict_seq(feed, after_seq, upto_seq).where(F.col("topic").isin(names))
+    values = values or {"after": F.col("after")}
+    raw = restrict_seq(feed, after_seq, upto_seq)
+    if tables is not None:
+        raw = raw.where(F.col("topic").isin(list(tables)))
     parsed = parse_feed(raw)
     entry = F.struct(
         is_usable().alias("usable"),
@@ -119,8 +128,8 @@ def feed_entries(
         F.col("database"),
         F.col("type"),
         row_key(F.col("after"), F.col("before")).alias("key_id"),
-        F.col("after"),
         F.col("arrival_ts"),
+        *[value.alias(name) for name, value in values.items()],
     )
     # Usable copies sort first, then the earliest delivery.  Filtering on
     # usability after the aggregate keeps the JSON parsed once per message.
@@ -129,7 +138,8 @@ def feed_entries(
         parsed.groupBy("seq")
         .agg(F.min_by(entry, order).alias("e"))
         .where(F.col("e.usable"))
-        .select("seq", "e.table_name", "e.database", "e.type", "e.key_id", "e.after", "e.arrival_ts")
+        .select("seq", "e.*")
+        .drop("usable")
     )
 
 

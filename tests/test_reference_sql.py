@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from changeyard.plans import checks, drawing_details, feed_jobs, ingest, keyed_tables, station_progress
+from changeyard.plans import audits, checks, drawing_details, feed_jobs, ingest, keyed_tables, projects, station_progress
 from changeyard.plans.reference_sql import reference_queries
 
 JOBS = {
@@ -36,6 +36,11 @@ JOBS = {
     "station_progress_as_of": station_progress.station_progress_as_of_job,
     "cdc_changes_only": feed_jobs.cdc_changes_only_job,
     "envelope_validation": feed_jobs.envelope_validation_job,
+    "column_audit_trail": audits.column_audit_trail_job,
+    "feed_schema_drift": audits.feed_schema_drift_job,
+    "lost_changes": audits.lost_changes_job,
+    "project_phase_delays": projects.project_phase_delays_job,
+    "project_progress": projects.project_progress_job,
     "late_changes": feed_jobs.late_changes_job,
     "feed_distinct_messages": feed_jobs.feed_distinct_messages_job,
     "topic_source": feed_jobs.topic_source_job,
