@@ -10,11 +10,11 @@ from changeyard.schemas import CHANGE_FEED_SCHEMA
 def read_feed_stream(spark: SparkSession, feed_dir: str, max_files: int | None = None) -> DataFrame:
     """Change-feed messages as a stream with the declared feed schema.
 
-    Exact copies of a delivery (same topic, partition and offset) are dropped
-    across micro-batches; copies of a message at other offsets share its seq
-    and are resolved where entries are de-duplicated by seq.
+    Repeated deliveries stay in: copies of a message share its seq, and the
+    keyed tables and maintained reports count each seq once.  So the stream
+    itself keeps no state, however long it runs.
     """
     reader = spark.readStream.schema(CHANGE_FEED_SCHEMA)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(feed_dir).dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    return reader.parquet(feed_dir)

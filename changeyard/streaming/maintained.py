@@ -13,8 +13,13 @@ micro-batch (in ``foreachBatch``):
    after the batch, and writes the multiset difference as this batch's
    changelog under ``changelog/batch_id=<n>``.
 
-The report at any time is the net of the changelog.  Nothing is collected
-to the driver, and the state reads are partition-pruned by batch id.
+The report at any time is the net of the changelog.  Only the batch's first
+arrival time reaches the driver, and the state reads are partition-pruned by
+batch id.
+
+A *keyed* report covers the current rows of each table instead of every image
+seen: an update replaces its row's result, a delete retracts it, and an older
+change that arrives late alters nothing.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ from changeyard import settings
 from changeyard.functions.keys import concat_skip_nulls, derive_position_code
 from changeyard.operators.changelog import IS_ADD, batch_difference
 from changeyard.operators.decode import decoded_entries, snapshot_changes
+from changeyard.operators.keyed import current_state
 from changeyard.plans.drawing_details import drawing_details
 from changeyard.plans.station_progress import station_progress
 from changeyard.schemas import MILITARY_DRAW, PLM_LABLE, PROJECT, PROJECT_STATION, TableSpec
@@ -38,13 +44,15 @@ from changeyard.sources.feed import feed_entries
 
 BATCH = "batch_id"
 SEED_BATCH = -1
+#: Arrival time of the first message that a batch added; null for the snapshot.
+ARRIVED = "first_arrival"
 _IDENTITY = ["seq", "key_id"]
 
 Frames = dict[str, DataFrame]
 
 
 class MaintainedReport:
-    """A report over insert-only change streams, maintained per micro-batch."""
+    """A report over change streams, or with ``keyed`` over the current rows, maintained per micro-batch."""
 
     def __init__(
         self,
@@ -55,6 +63,7 @@ class MaintainedReport:
         report: Callable[[Frames], DataFrame],
         affected: Callable[[Frames, Frames], DataFrame],
         snapshot_seq: int = settings.SNAPSHOT_SEQ,
+        keyed: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -63,6 +72,7 @@ class MaintainedReport:
         self.report = report
         self.affected = affected
         self.snapshot_seq = snapshot_seq
+        self.keyed = keyed
 
     def _state(self, table: str) -> str:
         return os.path.join(self.root, "state", table)
@@ -80,9 +90,17 @@ class MaintainedReport:
         """Store the snapshot rows as the images seen before the first micro-batch."""
         for spec in self.specs:
             self._write_state(spec.name, snapshot_changes(snapshots[spec.name], spec), SEED_BATCH)
-        initial = self.report({s.name: self._read_state(s.name) for s in self.specs})
-        initial.withColumn(IS_ADD, F.lit(True)).write.mode("overwrite").parquet(
-            os.path.join(self._changelog(), f"{BATCH}={SEED_BATCH}")
+        initial = self._report({s.name: self._read_state(s.name) for s in self.specs})
+        self._write_changes(initial.withColumn(IS_ADD, F.lit(True)), SEED_BATCH, None)
+
+    def _report(self, images: Frames) -> DataFrame:
+        if self.keyed:
+            images = {s.name: current_state(images[s.name], s) for s in self.specs}
+        return self.report(images)
+
+    def _write_changes(self, changes: DataFrame, batch_id: int, arrived: int | None) -> None:
+        changes.withColumn(ARRIVED, F.timestamp_micros(F.lit(arrived).cast("bigint"))).write.mode("overwrite").parquet(
+            os.path.join(self._changelog(), f"{BATCH}={batch_id}")
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -96,34 +114,36 @@ class MaintainedReport:
                     earlier = self._read_state(spec.name).where(F.col(BATCH) < batch_id).select("seq")
                     rows = rows.join(earlier, "seq", "left_anti").select(rows.columns)
                 self._write_state(spec.name, rows, batch_id)
+            arrived = entries.agg(F.min(F.unix_micros("arrival_ts"))).first()[0]
         finally:
             entries.unpersist()
         state = {s.name: self._read_state(s.name) for s in self.specs}
         before = {n: df.where(F.col(BATCH) < batch_id).drop(BATCH) for n, df in state.items()}
         after = {n: df.where(F.col(BATCH) <= batch_id).drop(BATCH) for n, df in state.items()}
         new = {n: df.where(F.col(BATCH) == batch_id).drop(BATCH) for n, df in state.items()}
-        touched = self.affected(after, new).select(*_IDENTITY).distinct()
+        identity = _IDENTITY
+        if self.keyed:  # a changed row also matters to what its earlier images joined
+            identity = ["key_id"]
+            new = {n: after[n].join(df.select("key_id").distinct(), "key_id", "left_semi") for n, df in new.items()}
+        touched = self.affected(after, new).select(*identity).distinct()
 
         def restricted(frames: Frames) -> Frames:
             out = dict(frames)
             left = frames[self.left]
-            out[self.left] = left.join(touched, [left[c].eqNullSafe(touched[c]) for c in _IDENTITY], "left_semi")
+            out[self.left] = left.join(touched, [left[c].eqNullSafe(touched[c]) for c in identity], "left_semi")
             return out
 
-        old_rows = self.report(restricted(before))
-        new_rows = self.report(restricted(after))
-        batch_difference(old_rows, new_rows).write.mode("overwrite").parquet(
-            os.path.join(self._changelog(), f"{BATCH}={batch_id}")
-        )
+        changes = batch_difference(self._report(restricted(before)), self._report(restricted(after)))
+        self._write_changes(changes, batch_id, arrived)
 
     def changelog(self) -> DataFrame:
-        """Every batch's changes: the report columns, ``is_add`` and ``batch_id``."""
+        """Every batch's changes: the report columns, ``is_add``, ``first_arrival`` and ``batch_id``."""
         return self.spark.read.parquet(self._changelog())
 
     def result(self) -> DataFrame:
         """The current report: adds minus retractions, as a bag."""
         log = self.changelog()
-        cols = [c for c in log.columns if c not in (IS_ADD, BATCH)]
+        cols = [c for c in log.columns if c not in (IS_ADD, ARRIVED, BATCH)]
         sign = F.when(F.col(IS_ADD), F.lit(1)).otherwise(F.lit(-1))
         net = log.groupBy(*cols).agg(F.sum(sign).alias("_n")).where(F.col("_n") > 0)
         return net.select(*cols, F.explode(F.array_repeat(F.lit(True), F.col("_n").cast("int"))).alias("_c")).drop("_c")
@@ -138,12 +158,22 @@ class MaintainedReport:
         )
 
 
+def weekly_changes(report: MaintainedReport) -> DataFrame:
+    """The changelog of a report fed with one file a week: the UTC Monday of each batch, then its changes."""
+    log = report.changelog()
+    day = F.call_function("div", F.unix_micros(ARRIVED), F.lit(86_400_000_000))
+    monday = F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))  # day 0 was a Thursday
+    return log.select(monday.alias("batch"), IS_ADD, *[c for c in log.columns if c not in (IS_ADD, ARRIVED, BATCH)])
+
+
 def _first_issue_keys(releases: DataFrame) -> DataFrame:
     return releases.where(F.col("type") == F.lit(settings.FIRST_ISSUE))
 
 
-def drawing_details_maintained(spark: SparkSession, root: str, snapshot_seq: int = settings.SNAPSHOT_SEQ) -> MaintainedReport:
-    """The drawing details report (append mode) maintained over the plan and release topics."""
+def drawing_details_maintained(
+    spark: SparkSession, root: str, snapshot_seq: int = settings.SNAPSHOT_SEQ, keyed: bool = False
+) -> MaintainedReport:
+    """The drawing details report (append mode, or upsert mode if ``keyed``) over the plan and release topics."""
 
     def report(f: Frames) -> DataFrame:
         return drawing_details(f["military_draw"], f["plm_lable"])
@@ -154,11 +184,13 @@ def drawing_details_maintained(spark: SparkSession, root: str, snapshot_seq: int
         matched = plans.join(keys, plans["position_code"] == keys["_k"], "left_semi")
         return new["military_draw"].select(*_IDENTITY).unionByName(matched.select(*_IDENTITY))
 
-    return MaintainedReport(spark, root, (MILITARY_DRAW, PLM_LABLE), "military_draw", report, affected, snapshot_seq)
+    return MaintainedReport(spark, root, (MILITARY_DRAW, PLM_LABLE), "military_draw", report, affected, snapshot_seq, keyed)
 
 
-def station_progress_maintained(spark: SparkSession, root: str, snapshot_seq: int = settings.SNAPSHOT_SEQ) -> MaintainedReport:
-    """The station progress report (append mode) maintained over its four topics."""
+def station_progress_maintained(
+    spark: SparkSession, root: str, snapshot_seq: int = settings.SNAPSHOT_SEQ, keyed: bool = False
+) -> MaintainedReport:
+    """The station progress report (append mode, or upsert mode if ``keyed``) maintained over its four topics."""
 
     def report(f: Frames) -> DataFrame:
         return station_progress(f["project_station"], f["project"], f["plm_lable"], f["military_draw"])
@@ -184,6 +216,5 @@ def station_progress_maintained(spark: SparkSession, root: str, snapshot_seq: in
             out = out.unionByName(p.select(*_IDENTITY))
         return out
 
-    return MaintainedReport(
-        spark, root, (PROJECT_STATION, PROJECT, PLM_LABLE, MILITARY_DRAW), "project_station", report, affected, snapshot_seq
-    )
+    specs = (PROJECT_STATION, PROJECT, PLM_LABLE, MILITARY_DRAW)
+    return MaintainedReport(spark, root, specs, "project_station", report, affected, snapshot_seq, keyed)

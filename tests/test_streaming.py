@@ -49,6 +49,14 @@ def test_maintained_reports_survive_restart(spark, data_dir, scratch):
     reports = [
         (station_progress_maintained(spark, os.path.join(scratch, "sp")), station_progress.station_progress_job),
         (drawing_details_maintained(spark, os.path.join(scratch, "dd")), drawing_details.drawing_details_job),
+        (
+            station_progress_maintained(spark, os.path.join(scratch, "sp-keyed"), keyed=True),
+            station_progress.station_progress_upsert_job,
+        ),
+        (
+            drawing_details_maintained(spark, os.path.join(scratch, "dd-keyed"), keyed=True),
+            drawing_details.drawing_details_upsert_job,
+        ),
     ]
     for report, _ in reports:
         report.seed(snaps)
