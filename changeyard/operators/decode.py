@@ -43,7 +43,8 @@ class ChangeStreams:
 
     The feed is parsed and de-duplicated once for all ``specs``; each table's
     stream filters that shared result, so a multi-table report reads and
-    shuffles the feed a single time (Spark reuses the exchange).
+    shuffles the feed a single time (Spark reuses the exchange).  Images are
+    decoded before that shuffle, so only the columns of ``specs`` travel.
     ``upto_seq`` cuts the feed for as-of reconstructions.
     """
 
@@ -56,13 +57,16 @@ class ChangeStreams:
     ) -> None:
         self.tables = tables
         self.specs = {s.name: s for s in specs}
-        self.entries = feed_entries(
-            tables.feed, list(self.specs), after_seq=snapshot_seq, upto_seq=upto_seq
-        )
+        rows = {
+            s.name: F.when(F.col("table_name") == F.lit(s.name), F.struct(*decode_image("after", s))) for s in specs
+        }
+        self.entries = feed_entries(tables.feed, list(self.specs), snapshot_seq, upto_seq, values=rows)
 
     def feed_changes(self, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:
         """Decoded feed entries of one table, without snapshot rows."""
-        return decoded_entries(self.entries, spec, extra)
+        return self.entries.where(F.col("table_name") == F.lit(spec.name)).select(
+            "seq", F.col("type").alias("op"), "key_id", *extra, *[f"{spec.name}.{c}" for c in spec.column_names]
+        )
 
     def changes(self, spec: TableSpec) -> DataFrame:
         """Snapshot rows of ``spec`` followed by its decoded feed entries."""

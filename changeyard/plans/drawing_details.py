@@ -44,6 +44,10 @@ SNAPSHOT_ORDER = {"plm_lable": 0, "military_draw": 1}
 
 _PLAN_COLUMNS = ["id", "project_num", "position_code", "mission", "plan_number", "actual_number", "mc_plan_accept_time"]
 
+#: The tables with the columns that the report reads.
+PLANS = MILITARY_DRAW.only(*_PLAN_COLUMNS)
+RELEASES = PLM_LABLE.only("project_num", "workcode", "type", "send_drawing_time")
+
 
 def _plans(plans: DataFrame, with_from: bool) -> DataFrame:
     extra = [FROM] if with_from else []
@@ -102,7 +106,7 @@ def drawing_details_intervals(
 
 
 def _streams(tables, snapshot_seq: int, upto_seq: int | None = None) -> ChangeStreams:
-    return ChangeStreams(tables, snapshot_seq, upto_seq, specs=(MILITARY_DRAW, PLM_LABLE))
+    return ChangeStreams(tables, snapshot_seq, upto_seq, specs=(PLANS, RELEASES))
 
 
 def _positioned(streams: ChangeStreams, spec) -> DataFrame:
@@ -117,14 +121,14 @@ def changelog(tables, snapshot_seq: int = settings.SNAPSHOT_SEQ, zone: str = DEF
     the report before and after it.
     """
     streams = _streams(tables, snapshot_seq)
-    rows = drawing_details_intervals(_positioned(streams, MILITARY_DRAW), _positioned(streams, PLM_LABLE))
+    rows = drawing_details_intervals(_positioned(streams, PLANS), _positioned(streams, RELEASES))
     return changelog_from_intervals(_formatted(rows, zone), OUTPUT_COLUMNS)
 
 
 def typed_changelog(tables, snapshot_seq: int = settings.SNAPSHOT_SEQ) -> DataFrame:
     """The changelog with row kinds and the two times as ``TIMESTAMP_NTZ`` of the raw milliseconds."""
     streams = _streams(tables, snapshot_seq)
-    rows = drawing_details_intervals(_positioned(streams, MILITARY_DRAW), _positioned(streams, PLM_LABLE))
+    rows = drawing_details_intervals(_positioned(streams, PLANS), _positioned(streams, RELEASES))
     typed = rows.withColumn("mc_plan_accept_time", epoch_millis_to_ntz("mc_plan_accept_time")).withColumn(
         "send_drawing_time", epoch_millis_to_ntz("send_drawing_time")
     )
@@ -137,7 +141,7 @@ def typed_changelog(tables, snapshot_seq: int = settings.SNAPSHOT_SEQ) -> DataFr
 def drawing_details_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append-mode report over every plan and release image of the change streams."""
     streams = _streams(load_plant_tables(spark, folder), settings.SNAPSHOT_SEQ)
-    return drawing_details(streams.changes(MILITARY_DRAW), streams.changes(PLM_LABLE))
+    return drawing_details(streams.changes(PLANS), streams.changes(RELEASES))
 
 
 def drawing_details_changelog_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,8 +162,8 @@ def drawing_details_typed_job(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_report(tables, snapshot_seq: int = settings.SNAPSHOT_SEQ, upto_seq: int | None = None) -> DataFrame:
     """Report over the current keyed plan and release tables (optionally as of ``upto_seq``)."""
     streams = _streams(tables, snapshot_seq, upto_seq)
-    plans = current_state(streams.changes(MILITARY_DRAW), MILITARY_DRAW)
-    releases = current_state(streams.changes(PLM_LABLE), PLM_LABLE)
+    plans = current_state(streams.changes(PLANS), PLANS)
+    releases = current_state(streams.changes(RELEASES), RELEASES)
     return drawing_details(plans, releases)
 
 

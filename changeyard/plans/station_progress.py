@@ -35,13 +35,18 @@ from changeyard.schemas import (
     PLM_LABLE,
     PROJECT,
     PROJECT_STATION,
-    SNAPSHOT_TABLES,
     STATION_PROGRESS_COLUMNS,
 )
 from changeyard.tables import load_plant_tables
 
 OUTPUT_COLUMNS = [c for c, _ in STATION_PROGRESS_COLUMNS]
 
+#: The tables with the columns that the report reads.
+STATIONS = PROJECT_STATION.only("id", "project_id", "station_num", "station_name", "drawings", "real_drawings")
+PROJECTS = PROJECT.only("id", "project_num")
+RELEASES = PLM_LABLE.only("project_num", "workcode", "type", "send_drawing_time")
+PLANS = MILITARY_DRAW.only("position_code", "mc_plan_accept_time", "deleted")
+
 #: Order in which the snapshot tables are applied when replaying changes one at a time.
 SNAPSHOT_ORDER = {"project": 0, "plm_lable": 1, "military_draw": 2, "project_station": 3}
 
@@ -118,7 +123,7 @@ def station_progress_intervals(stations, projects, releases, plans, first_issue:
 
 
 def _streams(tables, snapshot_seq: int, upto_seq: int | None = None) -> ChangeStreams:
-    return ChangeStreams(tables, snapshot_seq, upto_seq, specs=SNAPSHOT_TABLES)
+    return ChangeStreams(tables, snapshot_seq, upto_seq, specs=(STATIONS, PROJECTS, RELEASES, PLANS))
 
 
 def _positioned(streams: ChangeStreams, spec) -> DataFrame:
@@ -133,7 +138,7 @@ def changelog(tables, snapshot_seq: int = settings.SNAPSHOT_SEQ, zone: str = DEF
     """
     s = _streams(tables, snapshot_seq)
     rows = station_progress_intervals(
-        _positioned(s, PROJECT_STATION), _positioned(s, PROJECT), _positioned(s, PLM_LABLE), _positioned(s, MILITARY_DRAW)
+        _positioned(s, STATIONS), _positioned(s, PROJECTS), _positioned(s, RELEASES), _positioned(s, PLANS)
     )
     return changelog_from_intervals(_formatted(rows, zone, STATION_SHIFT_SECONDS), OUTPUT_COLUMNS)
 
@@ -141,17 +146,17 @@ def changelog(tables, snapshot_seq: int = settings.SNAPSHOT_SEQ, zone: str = DEF
 def append_report(tables, snapshot_seq: int = settings.SNAPSHOT_SEQ) -> DataFrame:
     """Report over every row image of the four change streams."""
     s = _streams(tables, snapshot_seq)
-    return station_progress(s.changes(PROJECT_STATION), s.changes(PROJECT), s.changes(PLM_LABLE), s.changes(MILITARY_DRAW))
+    return station_progress(s.changes(STATIONS), s.changes(PROJECTS), s.changes(RELEASES), s.changes(PLANS))
 
 
 def upsert_report(tables, snapshot_seq: int = settings.SNAPSHOT_SEQ, upto_seq: int | None = None) -> DataFrame:
     """Report over the current keyed tables (optionally as of ``upto_seq``)."""
     s = _streams(tables, snapshot_seq, upto_seq)
     return station_progress(
-        current_state(s.changes(PROJECT_STATION), PROJECT_STATION),
-        current_state(s.changes(PROJECT), PROJECT),
-        current_state(s.changes(PLM_LABLE), PLM_LABLE),
-        current_state(s.changes(MILITARY_DRAW), MILITARY_DRAW),
+        current_state(s.changes(STATIONS), STATIONS),
+        current_state(s.changes(PROJECTS), PROJECTS),
+        current_state(s.changes(RELEASES), RELEASES),
+        current_state(s.changes(PLANS), PLANS),
     )
 
 

@@ -8,7 +8,7 @@ stays null.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -56,6 +56,10 @@ class TableSpec:
     def struct(self) -> StructType:
         return struct_of(self.columns)
 
+    def only(self, *names: str) -> TableSpec:
+        """The same table with fewer columns, for jobs that read no others."""
+        return replace(self, columns=tuple((c, t) for c, t in self.columns if c in names))
+
 
 PROJECT = TableSpec(
     "project",

@@ -36,9 +36,8 @@ from changeyard.functions.keys import concat_skip_nulls, derive_position_code
 from changeyard.operators.changelog import IS_ADD, batch_difference
 from changeyard.operators.decode import decoded_entries, snapshot_changes
 from changeyard.operators.keyed import current_state
-from changeyard.plans.drawing_details import drawing_details
-from changeyard.plans.station_progress import station_progress
-from changeyard.schemas import MILITARY_DRAW, PLM_LABLE, PROJECT, PROJECT_STATION, TableSpec
+from changeyard.plans import drawing_details, station_progress
+from changeyard.schemas import TableSpec
 from changeyard.session import finished_batches
 from changeyard.sources.feed import feed_entries
 
@@ -176,7 +175,7 @@ def drawing_details_maintained(
     """The drawing details report (append mode, or upsert mode if ``keyed``) over the plan and release topics."""
 
     def report(f: Frames) -> DataFrame:
-        return drawing_details(f["military_draw"], f["plm_lable"])
+        return drawing_details.drawing_details(f["military_draw"], f["plm_lable"])
 
     def affected(after: Frames, new: Frames) -> DataFrame:
         keys = _first_issue_keys(new["plm_lable"]).select(derive_position_code("project_num", "workcode").alias("_k"))
@@ -184,7 +183,8 @@ def drawing_details_maintained(
         matched = plans.join(keys, plans["position_code"] == keys["_k"], "left_semi")
         return new["military_draw"].select(*_IDENTITY).unionByName(matched.select(*_IDENTITY))
 
-    return MaintainedReport(spark, root, (MILITARY_DRAW, PLM_LABLE), "military_draw", report, affected, snapshot_seq, keyed)
+    specs = (drawing_details.PLANS, drawing_details.RELEASES)
+    return MaintainedReport(spark, root, specs, "military_draw", report, affected, snapshot_seq, keyed)
 
 
 def station_progress_maintained(
@@ -193,7 +193,7 @@ def station_progress_maintained(
     """The station progress report (append mode, or upsert mode if ``keyed``) maintained over its four topics."""
 
     def report(f: Frames) -> DataFrame:
-        return station_progress(f["project_station"], f["project"], f["plm_lable"], f["military_draw"])
+        return station_progress.station_progress(f["project_station"], f["project"], f["plm_lable"], f["military_draw"])
 
     def affected(after: Frames, new: Frames) -> DataFrame:
         stations = after["project_station"]
@@ -216,5 +216,5 @@ def station_progress_maintained(
             out = out.unionByName(p.select(*_IDENTITY))
         return out
 
-    specs = (PROJECT_STATION, PROJECT, PLM_LABLE, MILITARY_DRAW)
+    specs = (station_progress.STATIONS, station_progress.PROJECTS, station_progress.RELEASES, station_progress.PLANS)
     return MaintainedReport(spark, root, specs, "project_station", report, affected, snapshot_seq, keyed)

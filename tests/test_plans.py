@@ -39,3 +39,8 @@ def test_seq_bounds_and_topic_filter_reach_the_scan(spark, data_dir):
     assert "LessThanOrEqual(seq,218618265600127)" in scan
     assert "GreaterThan(seq,5)" in scan
     assert "military_draw" in scan
+
+
+def test_reports_shuffle_only_the_columns_they_read(spark, data_dir):
+    plan = station_progress.station_progress_job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan()
+    assert "remark" not in plan.toString()
