@@ -10,7 +10,9 @@ of differing bits, so linked fingerprints are close in the embedding.  The
 coordinates are dealt into groups; fingerprints at distance ``d`` agree in
 all but ``d`` groups at most, so each pair meets in some cell of a grid that
 is keyed by the coordinates of the remaining groups.  Within a cell the
-distance of the vectors is checked first, then the bits themselves.
+distance of the vectors is checked first, then the bits themselves.  A cell
+that holds very many fingerprints is dealt into blocks, and every two blocks
+of it meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -34,6 +36,11 @@ SEGMENTS = 32
 AGREEING_GROUPS = 3
 #: Cells up to this many fingerprints are compared pair by pair, larger ones by search.
 SMALL_CELL = 24
+#: Fingerprints a block of a cell holds on average; larger cells are dealt into several blocks.
+BLOCK_ROWS = 4096
+
+#: Leading columns that tell the meetings of fingerprints apart.
+KEYS = 3
 
 _LOW_BITS = 0x5555555555555555
 #: Set bits of each byte value, lowest first.
@@ -98,7 +105,24 @@ def embed(bits):
     return either.bitwiseOR(both)
 
 
-def link_fingerprints(found: DataFrame, max_distance: int = 3) -> DataFrame:
+def deal_cells(cells: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``meeting`` to the rows of each ``grid, cell``: any two rows of a cell share one at least.
+
+    A cell of up to ``block_rows`` rows has a single meeting.  A larger one is
+    cut into blocks by a hash of ``bits``, with one meeting for every two blocks.
+    """
+    large = cells.groupBy("grid", "cell").count().where(F.col("count") > block_rows)
+    large = large.select("grid", "cell", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
+    sized = cells.join(large, ["grid", "cell"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    block = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
+    meetings = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda other: F.least(block, other).cast("long") * F.col("blocks") + F.greatest(block, other),
+    )
+    return sized.select("grid", "cell", F.explode(meetings).alias("meeting"), *cells.drop("grid", "cell").columns)
+
+
+def link_fingerprints(found: DataFrame, max_distance: int = 3, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Edges ``a, b`` between distinct fingerprints (column ``bits``) at ``max_distance`` bits or fewer.
 
     The edges connect the same fingerprints as all links together; a cell
@@ -115,29 +139,30 @@ def link_fingerprints(found: DataFrame, max_distance: int = 3) -> DataFrame:
             a, b = _link_cells(bits, counts, cell_ends, max_distance)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
-    dealt = cells.repartition("grid", "cell").sortWithinPartitions("grid", "cell")
+    key = ["grid", "cell", "meeting"]
+    dealt = deal_cells(cells, block_rows).repartition(*key).sortWithinPartitions(*key)
     return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Regroup sorted batches so that no cell is cut; gives bits, counts and the cells' end positions."""
+    """Regroup sorted batches so that no meeting is cut; gives bits, counts and the meetings' end positions."""
     held: list[np.ndarray] = []
     for batch in batches:
-        rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4)])
+        rows = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(KEYS + 2)])
         if not rows.shape[1]:
             continue
-        if held and (held[-1][:2, -1] != rows[:2, -1]).any():
+        if held and (held[-1][:KEYS, -1] != rows[:KEYS, -1]).any():
             rows = np.concatenate([*held, rows], axis=1)
             held = []
-        changes = np.flatnonzero((np.diff(rows[:2], axis=1) != 0).any(axis=0)) + 1
+        changes = np.flatnonzero((np.diff(rows[:KEYS], axis=1) != 0).any(axis=0)) + 1
         if len(changes):
             whole = rows[:, : changes[-1]]
-            yield whole[2].view(np.uint64), whole[3].view(np.uint64), changes
+            yield whole[KEYS].view(np.uint64), whole[KEYS + 1].view(np.uint64), changes
             rows = rows[:, changes[-1] :].copy()
         held.append(rows)
     if held:
         rows = np.concatenate(held, axis=1)
-        yield rows[2].copy().view(np.uint64), rows[3].copy().view(np.uint64), np.array([rows.shape[1]])
+        yield rows[KEYS].copy().view(np.uint64), rows[KEYS + 1].copy().view(np.uint64), np.array([rows.shape[1]])
 
 
 def _link_cells(bits, counts, ends, max_distance) -> tuple[np.ndarray, np.ndarray]:

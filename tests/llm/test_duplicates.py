@@ -38,11 +38,13 @@ def test_links_connect_what_all_pairs_connect(llm_spark):
     near = [c ^ np.uint64(sum(1 << int(b) for b in rng.choice(64, 2, replace=False))) for c in centres for _ in range(3)]
     crowd = [centres[0] ^ (np.uint64(1) << np.uint64(b)) for b in range(64)]
     bits = np.unique(np.array([*centres, *near, *crowd], np.uint64))
-    found = link_fingerprints(llm_spark.createDataFrame([(int(b),) for b in bits.view(np.int64)], "bits long")).collect()
-    assert all((r["a"] ^ r["b"]).bit_count() <= 3 or r["a"] * r["b"] < 0 for r in found)
+    table = llm_spark.createDataFrame([(int(b),) for b in bits.view(np.int64)], "bits long")
     signed = bits.view(np.int64).tolist()
     close = [(signed[i], signed[j]) for i, j in np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= 3) if i < j]
-    assert groups([(r["a"], r["b"]) for r in found]) == groups(close)
+    for block_rows in (4096, 7):
+        found = link_fingerprints(table, block_rows=block_rows).collect()
+        assert {(min(r), max(r)) for r in found} <= {(min(p), max(p)) for p in close}
+        assert groups([(r["a"], r["b"]) for r in found]) == groups(close)
 
 
 def test_fingerprint_of_odd_texts():
