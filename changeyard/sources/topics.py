@@ -27,26 +27,21 @@ def read_topic(spark: SparkSession, root: str, topic: str, schema: StructType |
     return reader.parquet(root).where(F.col("topic") == F.lit(topic))
 
 
-def read_topics_stream(spark: SparkSession, root: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Follow the topic folders as a stream; new files are picked up in order."""
-    reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
-
-
 def kafka_source_options(bootstrap_servers: str, topics: str) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` reading ``topics`` from the earliest offset."""
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topics,
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
     }
 
 
-def kafka_value_text(kafka_df: DataFrame) -> DataFrame:
-    """Kafka records as the change-feed columns (value decoded as UTF-8 text)."""
-    return kafka_df.select(
+def kafka_feed(records: DataFrame) -> DataFrame:
+    """Kafka records as change-feed messages; ``seq`` is the number in the record's header of that name."""
+    seq = F.filter("headers", lambda h: h["key"] == "seq")
+    return records.select(
+        F.get(seq, F.lit(0))["value"].cast("string").cast("bigint").alias("seq"),
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),

@@ -5,6 +5,8 @@ table with the reason; envelopes of the allowed tables go to
 ``<topics>/batch_id=<n>/topic=<table>/``.  Both writes overwrite the batch's
 own folder, so a replayed micro-batch cannot duplicate output, and the
 query's checkpoint makes a restart continue after the last committed batch.
+A record that the connector sends again in a later micro-batch is stored
+again and dropped by :func:`read_published`, so the stream keeps no state.
 """
 
 from __future__ import annotations
@@ -70,9 +72,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Follow raw records and publish envelopes of ``database``'s ``tables``, one topic per table.
 
-    Copies of a record (same ``log_pos``) are dropped across micro-batches
-    with streaming de-duplication.  ``trigger`` defaults to a micro-batch every
-    10 seconds.
+    ``trigger`` defaults to a micro-batch every 10 seconds.
     """
     names = list(tables)
 
@@ -80,7 +80,7 @@ def start_ingest(
         env = envelopes(batch, allowed(database, names))
         return env.select("log_pos", F.col("table_name").alias("topic"), "value")
 
-    stream = read_records_stream(spark, records_dir, max_files).dropDuplicates(["log_pos"])
+    stream = read_records_stream(spark, records_dir, max_files)
     return (
         stream.writeStream.foreachBatch(ingest_batch_writer(topics_root, quarantine_root, route))
         .option("checkpointLocation", checkpoint)
@@ -108,7 +108,7 @@ def start_single_table_capture(
     def route(batch: DataFrame) -> DataFrame:
         return single_table(batch, database, table, topic)
 
-    stream = read_records_stream(spark, records_dir, max_files).dropDuplicates(["log_pos"])
+    stream = read_records_stream(spark, records_dir, max_files)
     writer = ingest_batch_writer(topics_root, quarantine_root, route, debug_root, debug_tag)
     return (
         stream.writeStream.foreachBatch(writer)
@@ -119,7 +119,8 @@ def start_single_table_capture(
 
 
 def read_published(spark: SparkSession, topics_root: str) -> DataFrame:
-    """Every envelope published so far: ``log_pos, value, topic`` (and its batch id)."""
-    return spark.read.parquet(topics_root)
-
+    """Every envelope published so far, once per ``log_pos``: ``log_pos, value, topic``.
 
+    Also reads the quarantined records and the tagged copies, with their own columns.
+    """
+    return spark.read.parquet(topics_root).drop("batch_id").dropDuplicates(["log_pos"])

@@ -7,10 +7,14 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from changeyard import settings
-from changeyard.plans import ingest, keyed_tables, station_progress, drawing_details
-from changeyard.schemas import PROJECT_STATION
+from changeyard.plans import drawing_details, feed_jobs, ingest, keyed_tables, station_progress
+from changeyard.operators.decode import change_stream_images
+from changeyard.schemas import CAPTURE_RECORD_SCHEMA, CHANGE_FEED_SCHEMA, PROJECT_STATION, SNAPSHOT_TABLES
+from changeyard.sources.feed import topic_messages
+from changeyard.sources.topics import kafka_feed
+from changeyard.streaming.archive import FeedArchive
 from changeyard.streaming.feed import read_feed_stream
-from changeyard.streaming.ingest import read_published, start_ingest
+from changeyard.streaming.ingest import read_published, start_ingest, start_single_table_capture
 from changeyard.streaming.keyed_merge import KeyedTableStore
 from changeyard.streaming.maintained import drawing_details_maintained, station_progress_maintained
 from changeyard.tables import load_plant_tables
@@ -123,5 +127,68 @@ def test_streaming_ingest_resumes_without_loss_or_repeats(spark, data_dir, scrat
         for r in ingest.cdc_ingest_job(spark, folder).collect()
     )
     assert got == exp
-    bad = spark.read.parquet(quarantine)
-    assert bad.where("reason = 'malformed_topic'").count() == bad.count()
+
+
+def test_single_table_capture_drops_records_sent_again(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    staged = _split(os.path.join(folder, "binlog_records.parquet"), os.path.join(scratch, "staged"), 2)
+    again = _split(staged[0], os.path.join(scratch, "again"), 1)[0]
+    records_dir, out = os.path.join(scratch, "records"), {k: os.path.join(scratch, k) for k in ("topics", "bad", "debug")}
+    # A made-up record whose topic lacks the table's name.
+    malformed = (10**15, "dbsrv2.plant_east", "c", 0, None, '{"id": 1}')
+
+    def run():
+        start_single_table_capture(
+            spark, records_dir, out["topics"], out["bad"], out["debug"], os.path.join(scratch, "ckpt"),
+            settings.EAST_DATABASE, "project_station", "ods_project_station", "debug", AVAILABLE_NOW, max_files=1,
+        ).awaitTermination()
+
+    _move_in(staged, records_dir, [0])
+    run()
+    os.replace(again, os.path.join(records_dir, "sent-again.parquet"))
+    _move_in(staged, records_dir, [1])
+    spark.createDataFrame([malformed], CAPTURE_RECORD_SCHEMA).write.mode("append").parquet(records_dir)
+    run()
+    expected = _bag(ingest.capture_single_table_job(spark, folder).select("log_pos", "topic", "value"))
+    assert expected and _bag(read_published(spark, out["topics"]).select("log_pos", "topic", "value")) == expected
+    assert read_published(spark, out["debug"]).count() == sum(expected.values())
+    bad = read_published(spark, out["bad"]).where(f"log_pos = {malformed[0]}").collect()
+    assert [(r["reason"], r["after"]) for r in bad] == [("malformed_topic", malformed[5])]
+
+
+def test_archived_topics_give_the_results_of_the_whole_feed(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    staged = _split(os.path.join(folder, "change_feed.parquet"), os.path.join(scratch, "staged"), 3)
+    again = _split(staged[0], os.path.join(scratch, "again"), 1)[0]
+    feed_dir = os.path.join(scratch, "feed")
+    archive = FeedArchive(spark, os.path.join(scratch, "archive"), [s.name for s in SNAPSHOT_TABLES])
+    assert archive.messages().count() == 0
+
+    def run():
+        stream = read_feed_stream(spark, feed_dir, max_files=1)
+        archive.start(stream, os.path.join(scratch, "ckpt"), AVAILABLE_NOW).awaitTermination()
+
+    _move_in(staged, feed_dir, [0, 1])
+    run()
+    os.replace(again, os.path.join(feed_dir, "sent-again.parquet"))
+    _move_in(staged, feed_dir, [2])
+    run()
+    archive.store(spark.read.parquet(os.path.join(feed_dir, os.path.basename(staged[0]))), 0)
+    tables = load_plant_tables(spark, folder)
+    stored = archive.tables(**{s.name: tables.snapshot(s.name) for s in SNAPSHOT_TABLES})
+    assert _bag(topic_messages(stored.feed, "military_draw")) == _bag(feed_jobs.topic_source_job(spark, folder))
+    images = change_stream_images(stored, settings.SNAPSHOT_SEQ)
+    assert _bag(images) == _bag(feed_jobs.cdc_snapshot_then_changes_job(spark, folder))
+    log = keyed_tables.project_keyed_changelog(stored)
+    assert _bag(log) == _bag(keyed_tables.project_keyed_changelog_job(spark, folder))
+
+
+def test_kafka_records_become_feed_messages(spark):
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp,"
+        " headers array<struct<key: string, value: binary>>"
+    )
+    rows = [(None, b"{}", "project", 2, 7, None, [("other", b"x"), ("seq", b"41")]), (None, None, "project", 2, 8, None, None)]
+    found = kafka_feed(spark.createDataFrame(rows, schema))
+    assert found.columns == CHANGE_FEED_SCHEMA.names
+    assert [tuple(r) for r in found.collect()] == [(41, "project", 2, 7, None, "{}"), (None, "project", 2, 8, None, None)]
