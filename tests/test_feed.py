@@ -1,8 +1,10 @@
 import datetime as dt
+import random
 
 from changeyard.schemas import CHANGE_FEED_SCHEMA, PROJECT
 from changeyard.sources.feed import distinct_messages, feed_entries, quarantine
 from changeyard.operators.decode import decoded_entries
+from changeyard.operators.lateness import late_entries
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -44,3 +46,18 @@ def test_entries_dedupe_and_decode(spark):
     assert got == [(10, 7, 7, " P7", "insert"), (11, 7, 0, None, "delete"), (12, None, 0, None, "update")]
     first = distinct_messages(_feed(spark, rows)).where("seq = 10").first()
     assert (first.kafka_partition, first.kafka_offset) == (0, 9)
+
+
+def test_late_entries_match_pairwise_counts(spark):
+    random.seed(7)
+    # Made-up arrivals, many at the same time; one key holds most entries.
+    arrival = lambda seq: T0 + dt.timedelta(seconds=random.randrange(seq, seq + 40) // 3)
+    rows = [(seq, random.choice([1, 1, 1, 2, 3, None]), arrival(seq)) for seq in range(400)]
+    expected = {}
+    for seq, key, arrived in rows:
+        count = sum(s > seq and a < arrived for s, k, a in rows if k == key)
+        if key is not None and count:
+            expected[seq] = count
+    found = late_entries(spark.createDataFrame(rows, "seq long, id long, arrival_ts timestamp"), ["id"])
+    assert found.columns == ["seq", "id", "arrival_ts", "overtaken"]
+    assert {r["seq"]: r["overtaken"] for r in found.collect()} == expected
