@@ -6,13 +6,17 @@ random-looking strings.  Boosted trees decide on those from their format and
 the characters around them.  They learn without hand-made labels: a phone
 number behind a country code and a string behind a word such as ``password``
 are examples to learn from, and the trees see neither the code nor the word.
+Generated examples of common formats join those of the corpus, so that a small
+corpus, or one where a kind is rare, is read with the same kinds as any other.
 The threshold of each kind is the lowest at which held-out examples keep the
-wanted precision; a kind without enough examples adds nothing.
+wanted precision.  What stands behind a secret's word needs no trees: it is
+always reported.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -29,10 +33,22 @@ Span = tuple[int, int]
 #: Kinds with fixed rules, then kinds that the trees decide on, in order of output.
 BASE_KINDS = ("email", "ip", "card", "phone")
 LEARNED_KINDS = ("national_phone", "secret")
-#: Documents that the trees learn from.
+#: Documents with candidates of a kind that its trees learn from.
 SAMPLE_DOCS = 20_000
 PRECISION = 0.98
-LEAST_EXAMPLES = 20
+#: Formats of generated examples, by kind and label: 0 stands for a digit, x for a hex digit, * for a letter or digit.
+FORMATS = {
+    ("national_phone", True): (
+        "(000) 000-0000", "000-000-0000", "000.000.0000", "000 000 0000", "0000 000 0000", "000 0000 0000", "00000 000 000"
+    ),
+    ("national_phone", False): ("00.000.000", "00 000 000", "00.000.0000"),
+    ("secret", True): ("x" * 32, "x" * 40, "x" * 64, "*" * 20, "*" * 32, "*" * 40, "*" * 64),
+    ("secret", False): (
+        "file-00-in-a-long-folder-name", "/data/part/year_0000/month_00/table", "the_long_name_of_a_column_0",
+        "report-of-the-year-0000", "0" * 24, "0000-00-00_00-00-00_backup",
+    ),
+}
+EXAMPLES_PER_FORMAT = 30
 
 _MAIL_HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _MAIL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -116,6 +132,25 @@ def example(text: str, kind: str, span: Span) -> bool:
     return bool((_COUNTRY_CODE if kind == "national_phone" else _SECRET_WORD).search(before))
 
 
+def is_named_secret(text: str, kind: str, span: Span) -> bool:
+    """Whether a candidate is a secret by the word before it."""
+    return kind == "secret" and example(text, kind, span)
+
+
+def generated_examples() -> list[tuple[str, bool, list[float]]]:
+    """Kind, label and features of random strings in the known formats, the same ones every time."""
+    draw = random.Random(11)
+    digits, letters = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    signs = {"0": digits, "x": digits + "abcdef", "*": digits + letters + letters.upper()}
+    rows = []
+    for (kind, label), formats in FORMATS.items():
+        for form in formats * EXAMPLES_PER_FORMAT:
+            fills = signs if label else {"0": digits}
+            found = "".join(draw.choice(fills.get(c, c)) for c in form)
+            rows.append((kind, label, features(f" {found} ", (1, 1 + len(found)))))
+    return rows
+
+
 class SpanClassifier:
     """Boosted trees and a threshold for each learned kind."""
 
@@ -124,27 +159,23 @@ class SpanClassifier:
 
     def fit(self, rows: list[tuple[str, bool, list[float]]], precision: float = PRECISION) -> SpanClassifier:
         """Every third example sets the threshold, the others grow the trees."""
+        rows = sorted([*rows, *generated_examples()])
         for kind in LEARNED_KINDS:
-            table = np.array([[label, *values] for k, label, values in sorted(rows) if k == kind], dtype=float)
-            if not len(table) or table[:, 0].sum() < LEAST_EXAMPLES:
-                continue
+            table = np.array([[label, *values] for k, label, values in rows if k == kind], dtype=float)
             held = np.arange(len(table)) % 3 == 0
             labels, values = table[:, 0], table[:, 1:]
-            if labels[~held].all():  # nothing to tell apart: keep to the formats seen
-                values = np.concatenate([values, np.zeros((LEAST_EXAMPLES, values.shape[1]))])
-                labels, held = np.append(labels, np.zeros(LEAST_EXAMPLES)), np.append(held, np.zeros(LEAST_EXAMPLES, bool))
             trees = BoostedTrees().fit(values[~held], labels[~held])
             chance = trees.probability(values[held])
             order = np.argsort(-chance, kind="stable")
             right = np.cumsum(labels[held][order]) / np.arange(1, held.sum() + 1)
             last_of_tie = np.append(np.diff(chance[order]) < 0, True)
             good = np.flatnonzero((right >= precision) & last_of_tie)
-            if len(good):
-                self._kinds[kind] = trees, float(chance[order][good[-1]])
+            # Where nearly all examples are personal, any threshold is precise; even odds are the least then.
+            self._kinds[kind] = trees, max(0.5, float(chance[order][good[-1]])) if len(good) else math.inf
         return self
 
     def accepted(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
-        """For each text the candidates at or above the threshold of their kind."""
+        """For each text the secrets behind their word and the candidates at or above the threshold of their kind."""
         found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
         proposed = [candidates(text) for text in texts]
         for kind, (trees, least) in self._kinds.items():
@@ -152,27 +183,31 @@ class SpanClassifier:
             if spans:
                 chance = trees.probability(np.array([features(texts[at], span) for at, span in spans]))
                 for (at, span), value in zip(spans, chance):
-                    if value >= least:
+                    if value >= least or is_named_secret(texts[at], kind, span):
                         found[at].append((kind, *span))
         return found
 
 
 def find_spans(texts: list[str], classifier: SpanClassifier) -> list[list[tuple[str, int, int]]]:
-    """All spans of each text, by kind in order of output, then by start; learned ones overlap no others."""
+    """All spans of each text, by kind in order of output, then by start.
+
+    What the trees accept overlaps no base span; a string behind a secret's word is reported in any case.
+    """
     results = []
     for text, learned in zip(texts, classifier.accepted(texts)):
         base = base_spans(text)
         spans = [(kind, *span) for kind in BASE_KINDS for span in base[kind]]
         for kind, start, end in learned:
-            if all(end <= a or b <= start for _, a, b in spans):
+            if is_named_secret(text, kind, (start, end)) or all(end <= a or b <= start for _, a, b in spans):
                 spans.append((kind, start, end))
         results.append(spans)
     return results
 
 
 def train_classifier(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SpanClassifier:
-    """Fit on the candidates of about ``sample_docs`` documents, chosen by a hash of ``doc_id``."""
-    share = min(1.0, sample_docs / max(1, docs.count()))
+    """Fit on about ``sample_docs`` of the documents that hold candidates of each kind, chosen by a hash."""
+    holds = {"national_phone": F.col("text").rlike(_NATIONAL.pattern), "secret": F.col("text").rlike(_SECRET.pattern)}
+    numbers = docs.agg(*[F.count_if(held).alias(kind) for kind, held in holds.items()]).first()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,8 +217,9 @@ def train_classifier(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SpanCla
             columns = [pa.array(kinds, pa.string()), pa.array(labels, pa.bool_()), pa.array(values, pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["kind", "label", "features"])
 
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = drawn.where("text is not null").select("text").mapInArrow(run, "kind string, label boolean, features array<double>")
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
+    drawn = [(draw < sample_docs / max(1, numbers[kind])) & held for kind, held in holds.items()]
+    rows = docs.where(drawn[0] | drawn[1]).select("text").mapInArrow(run, "kind string, label boolean, features array<double>")
     return SpanClassifier().fit([(r["kind"], r["label"], r["features"]) for r in rows.collect()])
 
 
