@@ -48,7 +48,7 @@ def language_samples(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, excerp
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     parts: dict[str, list[str]] = {lang: [] for lang in sorted(numbers, key=lambda x: (-numbers[x], x))}
     drawn = usable.where(draw < share[F.col("lang")]).select("doc_id", "lang", F.substring("text", 1, excerpt).alias("part"))
-    for row in sorted(drawn.collect()):
+    for row in sorted(drawn.collect(), key=lambda r: (r["doc_id"] is not None, *r)):  # ids may be null
         parts[row["lang"]].append(row["part"])
     return {lang: "\n".join(dict.fromkeys(texts)).lower().encode()[-DICTIONARY_BYTES:] for lang, texts in parts.items()}
 
