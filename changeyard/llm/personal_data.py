@@ -6,6 +6,8 @@ random-looking strings.  Boosted trees decide on those from their format and
 the characters around them.  They learn without hand-made labels: a phone
 number behind a country code and a string behind a word such as ``password``
 are examples to learn from, and the trees see neither the code nor the word.
+Parts of IP addresses, card numbers, dates and versions are examples of what is
+no phone number; other numbers without a code are no examples at all.
 Generated examples of common formats join those of the corpus, so that a small
 corpus, or one where a kind is rare, is read with the same kinds as any other.
 The threshold of each kind is the lowest at which held-out examples keep the
@@ -59,6 +61,14 @@ _NATIONAL = re.compile(r"(?<![0-9])\(?[0-9]{2,5}\)?[ .-]{1,2}[0-9]{3,4}[ .-][0-9
 _SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+")
 _SECRET_WORD = re.compile(r"(?i)(?:token|key|secret|password|passwd|pwd|bearer)[\"']?\s*[:=]?\s*[\"']?\Z")
 _COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]\Z")
+#: Grouped digits that are no phone number: addresses and versions of four parts or more, dates, named versions and book numbers.
+_OTHER_NUMBER = re.compile(
+    r"(?<![0-9.])[0-9]{1,3}+(?:\.[0-9]{1,3}+){3,}+(?![0-9])"
+    r"|(?<![0-9])(?:19|20)[0-9]{2}([-/.])[01]?[0-9]\1[0-3]?[0-9](?![0-9])"
+    r"|(?<![0-9])[0-3]?[0-9]([-/.])[01]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])"
+    r"|(?i:\bversion[ :]{0,2}|\bv)[0-9]++(?:\.[0-9]++)+"
+    r"|(?i:\bis[bs]n[ :]{0,2})[0-9]++(?:[ -][0-9]++){1,4}"
+)
 _CONTEXT = 24
 
 
@@ -83,13 +93,17 @@ def emails(text: str) -> Iterator[Span]:
             yield start, free
 
 
+def cards(text: str) -> list[Span]:
+    found = ((m.span(), _digits(m[0])) for m in _CARD.finditer(text))
+    return [span for span, digits in found if 16 <= len(digits) <= 19 and passes_luhn(digits)]
+
+
 def base_spans(text: str) -> dict[str, list[Span]]:
     """Spans of each base kind: leftmost matches, less those that fail their check."""
-    cards = ((m.span(), _digits(m[0])) for m in _CARD.finditer(text))
     return {
         "email": list(emails(text)),
         "ip": [m.span() for m in _IP.finditer(text) if all(_is_octet(part) for part in m[0].split("."))],
-        "card": [span for span, digits in cards if 16 <= len(digits) <= 19 and passes_luhn(digits)],
+        "card": cards(text),
         "phone": [m.span() for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15],
     }
 
@@ -99,9 +113,17 @@ def _is_octet(part: str) -> bool:
     return len(part) < 4 and int(part or 0) <= 255
 
 
+def _without_other_numbers(text: str) -> str:
+    """The text with letters in place of what is known to be no phone number."""
+    for start, end in cards(text) + [m.span() for m in _OTHER_NUMBER.finditer(text)]:
+        text = text[:start] + "x" * (end - start) + text[end:]
+    return text
+
+
 def candidates(text: str) -> list[tuple[str, Span]]:
     """What the loose generators propose, overlaps included."""
-    phones = [("national_phone", m.span()) for m in _NATIONAL.finditer(text)]
+    rest = _without_other_numbers(text) if _NATIONAL.search(text) else ""
+    phones = [("national_phone", m.span()) for m in _NATIONAL.finditer(rest)]
     return phones + [("secret", m.span()) for m in _SECRET.finditer(text)]
 
 
@@ -126,15 +148,23 @@ def features(text: str, span: Span) -> list[float]:
     ]
 
 
-def example(text: str, kind: str, span: Span) -> bool:
-    """Whether what stands before a candidate shows that it is personal; no feature looks at this."""
-    before = text[max(0, span[0] - _CONTEXT) : span[0]]
-    return bool((_COUNTRY_CODE if kind == "national_phone" else _SECRET_WORD).search(before))
-
-
 def is_named_secret(text: str, kind: str, span: Span) -> bool:
     """Whether a candidate is a secret by the word before it."""
-    return kind == "secret" and example(text, kind, span)
+    return kind == "secret" and bool(_SECRET_WORD.search(text[max(0, span[0] - _CONTEXT) : span[0]]))
+
+
+def examples(text: str) -> Iterator[tuple[str, bool, Span]]:
+    """Candidates known to be personal or not, by what no feature looks at."""
+    proposed = candidates(text)
+    phones = {span for kind, span in proposed if kind == "national_phone"}
+    for kind, span in proposed:
+        if kind == "secret":
+            yield kind, is_named_secret(text, kind, span), span
+        elif _COUNTRY_CODE.search(text[max(0, span[0] - _CONTEXT) : span[0]]):
+            yield kind, True, span
+    for match in _NATIONAL.finditer(text):
+        if all(match.end() <= start or end <= match.start() for start, end in phones):
+            yield "national_phone", False, match.span()
 
 
 def generated_examples() -> list[tuple[str, bool, list[float]]]:
@@ -212,7 +242,7 @@ def train_classifier(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SpanCla
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            found = [(k, example(t, k, s), features(t, s)) for t in texts for k, s in candidates(t)]
+            found = [(kind, label, features(t, span)) for t in texts for kind, label, span in examples(t)]
             kinds, labels, values = zip(*found) if found else ((), (), ())
             columns = [pa.array(kinds, pa.string()), pa.array(labels, pa.bool_()), pa.array(values, pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["kind", "label", "features"])
