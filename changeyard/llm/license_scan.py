@@ -6,13 +6,15 @@ shingles in a random order.  A window with a notice, or with 80 % of its
 shingles, shares over a third of all shingles with it, so each band meets with
 at least that probability, and all thirty-two miss less than once in a
 million.  What the bands retrieve is verified exactly: the notice is there if
-the window holds at least 80 % of its distinct shingles.
+the window holds at least 80 % of its distinct shingles.  Notices that do not
+have that many anywhere in the text are not looked for.  Where several notices
+fit one place, the one that shares most words with it is reported.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +22,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Short notices of common licenses, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3",
-    "LicenseRef-all-rights-reserved": "All rights reserved",
-    "MIT": "Released under the MIT License",
-    "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
+from changeyard.llm.license_texts import NOTICES, common_notices
+
+__all__ = ["NOTICES", "find_notices", "index_notices", "scan_licenses"]
+
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BANDS = 32
@@ -60,34 +54,43 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
 class NoticeIndex:
     """MinHash bands of the notices with one shingle size and one window length."""
 
-    def __init__(self, size: int, window: int, notices: Mapping[str, np.ndarray]) -> None:
+    def __init__(self, size: int, window: int, notices: dict[tuple[str, str], np.ndarray]) -> None:
         self.size, self.window = size, window
-        self.notices = {name: np.unique(shingles) for name, shingles in notices.items()}
-        self._bands = {name: (s * _SPREAD[:, None]).min(axis=1, keepdims=True) for name, s in self.notices.items()}
-
-    def candidates(self, shingles: np.ndarray) -> Iterator[tuple[str, int]]:
-        """Notices and starts of the windows that share a band with them."""
-        for start in range(0, len(shingles), BLOCK):
+        self.notices = {notice: np.unique(shingles) for notice, shingles in notices.items()}
+        self._bands = {notice: (s * _SPREAD[:, None]).min(axis=1, keepdims=True) for notice, s in self.notices.items()}
+        self._known = np.unique(np.concatenate([*self.notices.values()]))
+
+    def present(self, shingles: np.ndarray) -> list[tuple[str, str]]:
+        """Notices that have enough of their shingles somewhere in a text."""
+        at = np.minimum(np.searchsorted(self._known, shingles), len(self._known) - 1)
+        seen = np.unique(at[self._known[at] == shingles])
+        if not len(seen):
+            return []
+        return [n for n, own in self.notices.items() if np.isin(own, self._known[seen]).mean() >= CONTAINMENT]
+
+    def candidates(self, shingles: np.ndarray, notices: list[tuple[str, str]]) -> Iterator[tuple[tuple[str, str], int]]:
+        """Those of ``notices`` and the starts of the windows that share a band with them."""
+        for start in range(0, len(shingles) if notices else 0, BLOCK):
             mins = shingles[start : start + BLOCK + self.window - 1] * _SPREAD[:, None]
             count = min(BLOCK, len(shingles) - start)
             step = 1
             while step < self.window:
                 np.minimum(mins[:, :-step], mins[:, step:], out=mins[:, :-step])
                 step *= 2
-            for name, band in self._bands.items():
-                for at in np.flatnonzero((mins[:, :count] == band).any(axis=0)):
-                    yield name, start + int(at)
+            for notice in notices:
+                for at in np.flatnonzero((mins[:, :count] == self._bands[notice]).any(axis=0)):
+                    yield notice, start + int(at)
 
 
-def index_notices(notices: Mapping[str, str]) -> list[NoticeIndex]:
+def index_notices(notices: Iterable[tuple[str, str]]) -> list[NoticeIndex]:
     """Notices with fewer words than a shingle are one shingle; others share a window with those of similar length."""
-    groups: dict[tuple[int, int], dict[str, np.ndarray]] = {}
-    for name, text in notices.items():
+    groups: dict[tuple[int, int], dict[tuple[str, str], np.ndarray]] = {}
+    for license, text in notices:
         words = _word_hashes(_WORD.findall(text.lower()))
         if len(words):
             size = min(SHINGLE_WORDS, len(words))
             shingles = _shingles(words, size)
-            groups.setdefault((size, 1 << (len(shingles) - 1).bit_length()), {})[name] = shingles
+            groups.setdefault((size, 1 << (len(shingles) - 1).bit_length()), {})[license, text] = shingles
     return [NoticeIndex(*key, group) for key, group in groups.items()]
 
 
@@ -95,33 +98,47 @@ def find_notices(text: str, indexes: list[NoticeIndex]) -> list[tuple[str, int,
     """``(license, start, end, containment)`` of each place of a notice, in code points, in order."""
     places = list(_WORD.finditer(text))
     words = _word_hashes([m[0].lower() for m in places])
-    found: dict[str, list[tuple[int, int, float]]] = {}
+    shingled = {size: _shingles(words, size) for size in {index.size for index in indexes}}
+    fits: list[tuple[int, float, str, int, int]] = []  # words in common, containment, license, first and last word
     for index in indexes:
-        shingles = _shingles(words, index.size)
-        for name, at in index.candidates(shingles):
-            notice = index.notices[name]
-            inside = np.flatnonzero(np.isin(shingles[at : at + index.window], notice)) + at
-            share = len(np.unique(shingles[inside])) / len(notice)
+        shingles = shingled[index.size]
+        present = index.present(shingles)
+        own = {notice: np.flatnonzero(np.isin(shingles, index.notices[notice])) for notice in present}
+        spots: dict[tuple[str, str], list[tuple[int, float, str, int, int]]] = {notice: [] for notice in present}
+        for notice, at in index.candidates(shingles, present):
+            first, last = np.searchsorted(own[notice], (at, at + index.window))
+            inside = own[notice][first:last]
+            common = len(np.unique(shingles[inside]))
+            share = common / len(index.notices[notice])
             if share < CONTAINMENT:
                 continue
-            place = places[inside[0]].start(), places[inside[-1] + index.size - 1].end(), share
-            spots = found.setdefault(name, [])
-            if not spots or spots[-1][1] <= place[0]:
-                spots.append(place)
-            elif share > spots[-1][2]:  # windows around one place: the one that holds most of it counts
-                spots[-1] = place
-    return sorted((name, *place) for name, spots in found.items() for place in spots)
-
-
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
+            place = common + index.size - 1, share, notice[0], int(inside[0]), int(inside[-1]) + index.size - 1
+            known = spots[notice]
+            if not known or known[-1][4] < place[3]:
+                known.append(place)
+            elif share > known[-1][1]:  # windows around one place: the one that holds most of it counts
+                known[-1] = place
+        fits += [place for known in spots.values() for place in known]
+    taken = np.zeros(len(places), bool)
+    found = []
+    for _, share, license, first, last in sorted(fits, key=lambda f: (-f[0], -f[1], f[2:])):
+        if not taken[first : last + 1].any():
+            taken[first : last + 1] = True
+            found.append((license, places[first].start(), places[last].end(), share))
+    return sorted(found)
+
+
+def scan_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """``doc_id, license, start, end, containment``: every license notice in every whole text.
 
+    ``notices`` are pairs of license and wording, by default those of the common licenses.
+
     Needs ``doc_id`` and ``text``; ``start`` and ``end`` are code points, the
     end exclusive.  Case, punctuation and white space do not matter.  Null
     and empty texts and texts without a notice give no row; repeated rows
     give their notices each.
     """
-    given = dict(notices)
+    given = common_notices() if notices is None else list(notices)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexes = index_notices(given)
