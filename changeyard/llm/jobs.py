@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard.llm import (
+    alignment,
     bpe_automaton,
     exact_dedup,
     language,
@@ -30,6 +31,7 @@ from changeyard.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_path(name: str) -> str:
@@ -120,3 +122,13 @@ def languages_job(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = language.identify_languages(docs, language.language_samples(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def token_alignment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document; a digest of the groups."""
+    docs = corpus_table(spark, folder, "documents")
+    aligned = alignment.align_documents(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    kept = [c for c in aligned.columns if c != "groups"]
+    counted = alignment.with_pair_counts(aligned.select(*kept, digest))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

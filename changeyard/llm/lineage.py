@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from changeyard.session import checkpoint_dir
+from changeyard.session import checkpoint_dir, run_folder
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -18,3 +18,14 @@ def stored(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(checkpoint_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written once as Parquet to a new folder under the checkpoint folder.
+
+    Takes less room than :func:`stored` where rows are large or few of their
+    columns are read again.  The folder stays.
+    """
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
