@@ -19,8 +19,8 @@ MEMORY = 600_000
 #: Longer words are encoded each time.
 LONGEST_KEPT = 40
 
-#: Latin letters that lower-casing and Unicode composition treat one by one.
-_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+#: Latin letters; those of them that the tokenizer treats one by one can be looked up.
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]")
 _STOPS = ".,;:!?"
 
 
@@ -64,6 +64,9 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._bytes = {i: "".join(byte_characters()[b] for b in chr(i).encode()) for i in range(128, 0x250)}
+        alone = (c for c in map(chr, range(0x250)) if _LATIN.match(c) and ord(c.lower()) < 0x250)
+        known = "".join(c for c in alone if self._letters(c.lower()) == self._whole(c))
+        self._known = re.compile(f"[{known}]+" if known else "(?!)")
         self._heads = Memo(self._letters)
         self._words = Memo(self._whole)
         self._by_word = self._whole("One two\nThree") == b"".join(map(self._whole, ("One", "two", "Three")))
@@ -82,7 +85,7 @@ class WordEncoder:
 
     def _word(self, word: str) -> bytes:
         head = word.rstrip(_STOPS)
-        if not _LATIN.fullmatch(head):
+        if not self._known.fullmatch(head):
             return self._whole(word) if word else b""
         ids = self._heads[head.lower()]
         return ids + self._heads[word[len(head) :]] if len(head) < len(word) else ids

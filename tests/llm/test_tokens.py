@@ -27,6 +27,15 @@ def test_encoders_match_the_library(tokenizer_dir, name, kind):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == ids, text
 
 
+def test_every_letter_keeps_its_ids(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), WordEncoder(read_definition(path))
+    letters = [c for c in map(chr, range(0x80, 0x30000)) if c.isalpha() and (c < "\u3000" or ord(c) % 97 == 0)]
+    texts = [form for c in letters for form in (c, f"Ma{c}a", f"{c}.")] + ["Ɗaki da Ɓera", "Ɓ Ɔ", "Azərbaycan Əhməd"]
+    for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == expected.ids, text
+
+
 def test_documents_survive_encoding(odd_docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     decoded = decode_documents(encode_documents(odd_docs, path), path).collect()
