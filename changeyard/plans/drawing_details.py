@@ -105,6 +105,16 @@ def drawing_details_intervals(
     return joined.select(*_raw_columns(), FROM, TO)
 
 
+def join_parts(frames: dict[str, DataFrame], first_issue: str = settings.FIRST_ISSUE) -> tuple[DataFrame, list[JoinStep]]:
+    """The report's left rows and joins, for decoded rows by table name that carry ``_from``."""
+    return _plans(frames["military_draw"], True), _steps(_first_issues(frames["plm_lable"], True, first_issue))
+
+
+def report_rows(joined: DataFrame, *extra: str) -> DataFrame:
+    """The report's columns, and ``extra`` ones, of its joined inputs."""
+    return _formatted(joined.select(*extra, *_raw_columns()), DEFAULT_ZONE)
+
+
 def _streams(tables, snapshot_seq: int, upto_seq: int | None = None) -> ChangeStreams:
     return ChangeStreams(tables, snapshot_seq, upto_seq, specs=(PLANS, RELEASES))
 

@@ -122,6 +122,17 @@ def station_progress_intervals(stations, projects, releases, plans, first_issue:
     return interval_join_chain(base, steps).select(*_raw_columns(), FROM, TO)
 
 
+def join_parts(frames: dict[str, DataFrame], first_issue: str = settings.FIRST_ISSUE) -> tuple[DataFrame, list[JoinStep]]:
+    """The report's left rows and joins, for decoded rows by table name that carry ``_from``."""
+    names = ("project_station", "project", "plm_lable", "military_draw")
+    return _inputs(*(frames[n] for n in names), True, first_issue)
+
+
+def report_rows(joined: DataFrame, *extra: str) -> DataFrame:
+    """The report's columns, and ``extra`` ones, of its joined inputs."""
+    return _formatted(joined.select(*extra, *_raw_columns()), DEFAULT_ZONE, STATION_SHIFT_SECONDS)
+
+
 def _streams(tables, snapshot_seq: int, upto_seq: int | None = None) -> ChangeStreams:
     return ChangeStreams(tables, snapshot_seq, upto_seq, specs=(STATIONS, PROJECTS, RELEASES, PLANS))
 
