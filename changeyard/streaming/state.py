@@ -30,6 +30,11 @@ def key_bucket(keys: Iterable[str], buckets: int) -> Column:
     return F.when(present, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).otherwise(-1)
 
 
+def _write_buckets(rows: DataFrame, folder: str) -> None:
+    """Write each bucket in few files; adaptive execution splits one that a frequent key makes large."""
+    rows.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+
+
 class BucketedRows:
     """Rows with a ``bucket`` and a number of ``_copies``, stored under ``root``."""
 
@@ -44,7 +49,7 @@ class BucketedRows:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and give them back as stored."""
         folder = self._folder("changes", batch_id)
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+        _write_buckets(rows, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def before(self, batch_id: int, like: DataFrame, buckets: list[int] | None = None) -> DataFrame:
@@ -64,7 +69,7 @@ class BucketedRows:
         if batch_id > 0 and batch_id % self.merge_every == 0 and batch_id not in finished_batches(self.spark, merged):
             rows = self.before(batch_id + 1, like).where(F.col(BUCKET) >= 0)
             net = rows.groupBy([c for c in like.columns if c != COPIES]).agg(F.sum(COPIES).alias(COPIES)).where(f"{COPIES} <> 0")
-            net.select(like.columns).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self._folder("merged", batch_id))
+            _write_buckets(net.select(like.columns), self._folder("merged", batch_id))
 
 
 def touched_buckets(*rows: DataFrame) -> list[int]:
