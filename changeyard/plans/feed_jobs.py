@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeyard import settings
+from changeyard.functions.json import parse_message, variant_field
 from changeyard.operators.decode import change_stream_images, changes_only
 from changeyard.operators.lateness import late_entries
 from changeyard.schemas import SNAPSHOT_TABLES
 from changeyard.session import run_folder
-from changeyard.sources.feed import distinct_messages, feed_entries, quarantine, topic_messages
-from changeyard.tables import load_plant_tables
+from changeyard.sources.binlog import allowed, envelopes
+from changeyard.sources.feed import distinct_messages, feed_entries, quarantine, row_key, topic_messages
+from changeyard.sources.topics import message_key, write_keyed_topics
+from changeyard.tables import PlantTables, load_plant_tables
 
 
 def cdc_snapshot_then_changes_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +57,28 @@ def late_changes(feed: DataFrame) -> DataFrame:
 def late_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Changes delivered after a later change of the same row, with how many overtook them."""
     return late_changes(load_plant_tables(spark, folder).feed)
+
+
+def keyed_messages(tables: PlantTables) -> DataFrame:
+    """The usable changes of both captures as messages with keys: ``capture, position, topic, key, value``.
+
+    Two captures share a topic for each table.  The key names database and row,
+    so that a topic keeps the changes of each row in order.
+    """
+    feed = feed_entries(tables.feed, settings.CAPTURED_TABLE_NAMES, values={"value": F.col("value")})
+    records = envelopes(tables.binlog_records, allowed(settings.EAST_DATABASE, settings.CAPTURED_TABLE_NAMES))
+    message = parse_message("value")
+    records = records.withColumn("key_id", row_key(variant_field(message, "after"), variant_field(message, "before")))
+
+    def messages(rows: DataFrame, capture: str, position: str) -> DataFrame:
+        key = message_key(F.col("database"), F.col("key_id")).alias("key")
+        return rows.select(F.lit(capture).alias("capture"), F.col(position).alias("position"), F.col("table_name").alias("topic"), key, "value")
+
+    return messages(feed, "change_feed", "seq").unionByName(messages(records, "binlog_records", "log_pos"))
+
+
+def keyed_topics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the changes of both captures to shared topics with keys; return them as read back."""
+    topics = run_folder(spark, "keyed_topics")
+    write_keyed_topics(keyed_messages(load_plant_tables(spark, folder)), topics)
+    return spark.read.parquet(topics).select("capture", "position", "topic", "key", "value")

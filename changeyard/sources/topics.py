@@ -9,7 +9,7 @@ the Kafka connector the same DataFrames go to ``format("kafka")`` with the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,21 @@ def write_topics(messages: DataFrame, root: str, mode: str = "append") -> None:
     messages.write.mode(mode).partitionBy("topic").parquet(root)
 
 
+def message_key(database: Column, row_id: Column) -> Column:
+    """Key that all changes of one row share and rows of other databases never do; null if a part is missing."""
+    return F.concat(database, F.lit("."), row_id.cast("string"))
+
+
+def write_keyed_topics(messages: DataFrame, root: str) -> None:
+    """Write messages to one folder per topic, those with equal keys together and by ``position``.
+
+    With the Kafka connector the same columns, ``topic``, ``key`` and ``value``,
+    go to ``format("kafka")``, whose partitions follow the keys.
+    """
+    together = messages.repartition("topic", F.coalesce("key", F.col("position").cast("string")))
+    together.sortWithinPartitions("topic", "position").write.partitionBy("topic").parquet(root)
+
+
 def read_topic(spark: SparkSession, root: str, topic: str, schema: StructType | None = None) -> DataFrame:
     """Every message of ``topic`` under ``root`` (pruned to that topic's folder)."""
     reader = spark.read
