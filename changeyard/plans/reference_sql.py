@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from changeyard.settings import TREND_WEEKS
+from changeyard.sources.feed import last_seq_at
 from changeyard.schemas import MILITARY_DRAW, PLM_LABLE, PROJECT, PROJECT_STATION, SNAPSHOT_TABLES, TableSpec
 
 CHANGE_STREAMS = (Path(__file__).with_name("change_streams.sql")).read_text()
@@ -243,6 +245,53 @@ FROM keyed_project p LEFT JOIN keyed_station s ON s.project_id = p.id LEFT JOIN
 GROUP BY p.id, p.project_num, p.project_name
 """
 
+POSITION_CODE_REPAIR = r"""
+, positions AS (
+    SELECT DISTINCT d.project_num || '-' || a.station_num AS position, a.station_num
+    FROM keyed_station a JOIN keyed_project d ON a.project_id = d.id
+    WHERE d.project_num IS NOT NULL AND a.station_num IS NOT NULL
+)
+, codes AS (
+    SELECT 'plan' AS kind, id, position_code AS code FROM keyed_plan
+    UNION ALL
+    SELECT 'release', id, CASE WHEN project_num IS NULL THEN workcode WHEN workcode IS NULL THEN project_num
+                               ELSE project_num || '-' || workcode END
+    FROM keyed_release
+)
+SELECT c.kind, c.id, c.code, count(DISTINCT p.position) AS candidates,
+       CASE WHEN count(DISTINCT p.position) = 1 THEN min(p.position) END AS position
+FROM codes c LEFT JOIN positions p
+  ON lower(regexp_replace(c.code, '[\s\v\p{Z}]', '', 'g')) IN
+     (lower(regexp_replace(p.position, '[\s\v\p{Z}]', '', 'g')), lower(regexp_replace(p.station_num, '[\s\v\p{Z}]', '', 'g')))
+WHERE c.code IS NULL OR c.code NOT IN (SELECT position FROM positions)
+GROUP BY c.kind, c.id, c.code
+"""
+
+RELEASES_AGAINST_PLAN_THEN = """
+, sendings AS (
+    SELECT seq, key_id AS id, TRY_CAST(after ->> '$.send_drawing_time' AS BIGINT) AS send_drawing_time,
+           COALESCE(after ->> '$.project_num', 'null') || '-' || COALESCE(after ->> '$.workcode', 'null') AS code
+    FROM feed_entries
+    WHERE table_name = 'plm_lable' AND seq > 218120601600127 AND op <> 'delete' AND after ->> '$.type' = '首次'
+      AND TRY_CAST(after ->> '$.send_drawing_time' AS BIGINT) IS NOT NULL
+      AND TRY_CAST(after ->> '$.send_drawing_time' AS BIGINT)
+          IS DISTINCT FROM TRY_CAST(before ->> '$.send_drawing_time' AS BIGINT)
+)
+, plans_then AS (
+    SELECT s.seq, p.key_id, max_by(p, COALESCE(p.seq, -1)) AS p
+    FROM sendings s JOIN plan_changes p ON p.key_id IS NOT NULL AND (p.seq IS NULL OR p.seq < s.seq)
+    GROUP BY s.seq, p.key_id
+)
+SELECT s.seq, s.id, s.send_drawing_time, t.key_id AS plan_id, t.p.mc_plan_accept_time AS planned_then,
+       k.mc_plan_accept_time AS planned_now, s.send_drawing_time - t.p.mc_plan_accept_time AS late_ms
+FROM sendings s
+LEFT JOIN plans_then t ON t.seq = s.seq AND t.p.op <> 'delete' AND t.p.deleted = 0 AND t.p.position_code = s.code
+LEFT JOIN keyed_plan k ON k.id = t.key_id
+"""
+
+#: Monday, and the last change that counts for it.
+TREND_WEEK = "SELECT DATE '{week}' AS week, * FROM (WITH {keyed} {progress})"
+
 CAPTURE_RECORDS = """
 WITH records AS (
     SELECT * FROM binlog_records QUALIFY row_number() OVER (PARTITION BY log_pos ORDER BY log_pos) = 1
@@ -317,6 +366,17 @@ def _with(body: str, extra: str = "") -> str:
     return "WITH " + CHANGE_STREAMS + extra + "\n" + body
 
 
+def _trend(report: str) -> str:
+    """Each week's progress from the keyed tables as they stood then."""
+    parts = []
+    for week in TREND_WEEKS:
+        known = f"WHERE key_id IS NOT NULL AND (seq IS NULL OR seq <= {last_seq_at(week)})"
+        keyed = KEYED_TABLES.replace("WHERE key_id IS NOT NULL", known).strip().removeprefix(",")
+        progress = PROJECT_PROGRESS.format(report=report).replace("2024-04-01 00:00:00", f"{week} 00:00:00")
+        parts.append(TREND_WEEK.format(week=week, keyed=keyed, progress=progress))
+    return "\nUNION ALL\n".join(parts)
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per job name, for DuckDB over the plant tables."""
     append_dd = DRAWING_DETAILS_REPORT.format(plans="plan_changes", releases="release_changes")
@@ -361,6 +421,9 @@ def reference_queries() -> dict[str, str]:
     out["lost_changes"] = _with(LOST_CHANGES)
     out["project_phase_delays"] = _with(PROJECT_PHASE_DELAYS, KEYED_TABLES)
     out["project_progress"] = _with(PROJECT_PROGRESS.format(report=upsert_sp), KEYED_TABLES)
+    out["project_progress_trend"] = _with(_trend(upsert_sp))
+    out["position_code_repair"] = _with(POSITION_CODE_REPAIR, KEYED_TABLES)
+    out["releases_against_plan_then"] = _with(RELEASES_AGAINST_PLAN_THEN, KEYED_TABLES)
     out["late_changes"] = _with(LATE_CHANGES)
     out["feed_distinct_messages"] = FEED_DISTINCT_MESSAGES
     out["topic_source"] = TOPIC_SOURCE

@@ -4,6 +4,8 @@ These describe the data a deployment works on, not the algorithms; every
 job function accepts them as keyword arguments.
 """
 
+from datetime import date, timedelta
+
 #: Feed position of the snapshot tables: changes up to and including this seq
 #: are already contained in them (source time 2024-01-01 00:00:00.000).
 SNAPSHOT_SEQ = 218120601600127
@@ -30,3 +32,6 @@ TOPIC_MAPPING = {
 
 #: Local time at which unissued stations with an earlier planned acceptance count as overdue.
 PROGRESS_DUE = "2024-04-01 00:00:00"
+
+#: Mondays for which the weekly trend of the projects is reported.
+TREND_WEEKS = tuple(date(2024, 1, 1) + timedelta(weeks=n) for n in range(14))

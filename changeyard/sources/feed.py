@@ -13,6 +13,7 @@ JSON object whose ``after`` is an object (possibly empty) and whose
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ KNOWN_TABLES: tuple[str, ...] = tuple(t.name for t in CAPTURED_TABLES)
 _DELIVERY_ORDER = ("arrival_ts", "kafka_partition", "kafka_offset")
 
 
+#: Changes that one millisecond of source time has room for: a ``seq`` is the time times this, plus a number.
+SEQ_PER_MILLI = 128
+
+
+def last_seq_at(day: date) -> int:
+    """The largest ``seq`` a change can have in the first millisecond of a UTC day."""
+    midnight = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    return int(midnight.timestamp()) * 1000 * SEQ_PER_MILLI + SEQ_PER_MILLI - 1
+
+
 def restrict_seq(feed: DataFrame, after_seq: int | None = None, upto_seq: int | None = None) -> DataFrame:
     """Keep messages with ``after_seq < seq <= upto_seq``; pushed down to the scan."""
     if after_seq is not None:

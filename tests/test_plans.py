@@ -4,9 +4,35 @@ import os
 
 from changeyard.sources.feed import feed_entries
 from changeyard.tables import load_plant_tables
-from changeyard.plans import checks, drawing_details, feed_jobs, ingest, keyed_tables, sinks, station_progress
+from changeyard.plans import (
+    audits,
+    checks,
+    drawing_details,
+    feed_jobs,
+    ingest,
+    keyed_tables,
+    positions,
+    projects,
+    release_timing,
+    sinks,
+    sql_views,
+    station_progress,
+)
 
-MODULES = (checks, drawing_details, feed_jobs, ingest, keyed_tables, sinks, station_progress)
+MODULES = (
+    audits,
+    checks,
+    drawing_details,
+    feed_jobs,
+    ingest,
+    keyed_tables,
+    positions,
+    projects,
+    release_timing,
+    sinks,
+    sql_views,
+    station_progress,
+)
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
 

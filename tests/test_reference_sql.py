@@ -4,12 +4,13 @@ import json
 import math
 import os
 from collections import Counter
+from datetime import date
 
 import duckdb
 import pandas as pd
 import pytest
 
-from changeyard.plans import audits, checks, drawing_details, feed_jobs, ingest, keyed_tables, projects, station_progress
+from changeyard.plans import audits, checks, drawing_details, feed_jobs, ingest, keyed_tables, positions, projects, release_timing, station_progress
 from changeyard.plans.reference_sql import reference_queries
 
 JOBS = {
@@ -41,6 +42,9 @@ JOBS = {
     "lost_changes": audits.lost_changes_job,
     "project_phase_delays": projects.project_phase_delays_job,
     "project_progress": projects.project_progress_job,
+    "project_progress_trend": projects.project_progress_trend_job,
+    "position_code_repair": positions.position_code_repair_job,
+    "releases_against_plan_then": release_timing.releases_against_plan_then_job,
     "late_changes": feed_jobs.late_changes_job,
     "feed_distinct_messages": feed_jobs.feed_distinct_messages_job,
     "topic_source": feed_jobs.topic_source_job,
@@ -60,6 +64,8 @@ def _cell(v):
         return str(int(v))
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").isoformat() if v.tzinfo else v.tz_localize("UTC").isoformat()
+    if isinstance(v, date):
+        return pd.Timestamp(v, tz="UTC").isoformat()
     return str(v)
 
 
