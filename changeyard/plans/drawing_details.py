@@ -28,7 +28,6 @@ from changeyard.functions.time import DEFAULT_ZONE, epoch_millis_to_ntz, format_
 from changeyard.operators.changelog import (
     changelog_from_intervals,
     entry_position,
-    keep_adds,
     with_row_kind,
 )
 from changeyard.operators.decode import ChangeStreams
@@ -159,11 +158,6 @@ def drawing_details_changelog_job(spark: SparkSession, folder: str) -> DataFrame
     return changelog(load_plant_tables(spark, folder))
 
 
-def drawing_details_sink_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows an add-only sink receives: every add of the changelog, retractions dropped."""
-    return keep_adds(changelog(load_plant_tables(spark, folder)))
-
-
 def drawing_details_typed_job(spark: SparkSession, folder: str) -> DataFrame:
     """The changelog as row kinds with timestamp columns."""
     return typed_changelog(load_plant_tables(spark, folder))

@@ -289,6 +289,19 @@ LEFT JOIN plans_then t ON t.seq = s.seq AND t.p.op <> 'delete' AND t.p.deleted =
 LEFT JOIN keyed_plan k ON k.id = t.key_id
 """
 
+FEED_DELIVERY_DELAY = """
+, delays AS (
+    SELECT topic, seq // 128 // 3600000 AS hour, epoch_ms(arrival_ts) - seq // 128 AS delay,
+           row_number() OVER (PARTITION BY topic, seq // 128 // 3600000 ORDER BY epoch_ms(arrival_ts) - seq // 128) AS place,
+           count(*) OVER (PARTITION BY topic, seq // 128 // 3600000) AS changes
+    FROM (SELECT * FROM change_feed
+          QUALIFY row_number() OVER (PARTITION BY seq ORDER BY arrival_ts, kafka_partition, kafka_offset) = 1)
+)
+SELECT topic, to_timestamp(hour * 3600) AS hour, any_value(changes) AS changes, min(delay) FILTER (place * 2 >= changes) AS median_ms,
+       min(delay) FILTER (place * 100 >= changes * 99) AS p99_ms, max(delay) AS max_ms
+FROM delays GROUP BY topic, delays.hour
+"""
+
 #: Monday, and the last change that counts for it.
 TREND_WEEK = "SELECT DATE '{week}' AS week, * FROM (WITH {keyed} {progress})"
 
@@ -424,6 +437,7 @@ def reference_queries() -> dict[str, str]:
     out["project_progress_trend"] = _with(_trend(upsert_sp))
     out["position_code_repair"] = _with(POSITION_CODE_REPAIR, KEYED_TABLES)
     out["releases_against_plan_then"] = _with(RELEASES_AGAINST_PLAN_THEN, KEYED_TABLES)
+    out["feed_delivery_delay"] = _with(FEED_DELIVERY_DELAY)
     out["late_changes"] = _with(LATE_CHANGES)
     out["feed_distinct_messages"] = FEED_DISTINCT_MESSAGES
     out["topic_source"] = TOPIC_SOURCE

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeyard import settings
+from changeyard.operators.changelog import keep_all
 from changeyard.operators.fanout import Output, fan_out, parquet_output, tagged
 from changeyard.plans import drawing_details, station_progress
 from changeyard.plans.keyed_tables import decoded_rows
@@ -38,7 +39,7 @@ DRAWING_DETAILS_TABLE_COLUMNS = (
 
 def jdbc_batch_sink_job(spark: SparkSession, folder: str) -> DataFrame:
     """Station progress sink rows as bound to the report table's columns by position."""
-    rows = station_progress.keep_all(station_progress.changelog(load_plant_tables(spark, folder)))
+    rows = keep_all(station_progress.changelog(load_plant_tables(spark, folder)))
     return bind_by_position(rows, STATION_PROGRESS_TABLE_COLUMNS)
 
 

@@ -22,11 +22,7 @@ from pyspark.sql import functions as F
 from changeyard import settings
 from changeyard.functions.keys import concat_skip_nulls
 from changeyard.functions.time import DEFAULT_ZONE, STATION_SHIFT_SECONDS, format_epoch_shifted
-from changeyard.operators.changelog import (
-    changelog_from_intervals,
-    entry_position,
-    keep_all,
-)
+from changeyard.operators.changelog import changelog_from_intervals, entry_position
 from changeyard.operators.decode import ChangeStreams
 from changeyard.operators.joins import FROM, TO, JoinStep, interval_join_chain, left_join_chain
 from changeyard.operators.keyed import current_state
@@ -184,11 +180,6 @@ def station_progress_changelog_job(spark: SparkSession, folder: str) -> DataFram
     return changelog(load_plant_tables(spark, folder))
 
 
-def station_progress_sink_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows a flag-dropping sink receives: every change, retractions as plain rows."""
-    return keep_all(changelog(load_plant_tables(spark, folder)))
-
-
 def station_progress_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Report over the current state of the four tables."""
     return upsert_report(load_plant_tables(spark, folder))

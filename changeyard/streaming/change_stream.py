@@ -32,14 +32,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeyard import settings
-from changeyard.operators.changelog import IS_ADD
+from changeyard.operators.changelog import IS_ADD, keep_adds, keep_all
 from changeyard.operators.decode import decoded_entries, snapshot_changes
 from changeyard.operators.joins import FROM, JoinStep
 from changeyard.plans import drawing_details, station_progress
 from changeyard.schemas import TableSpec
-from changeyard.session import finished_batches
+from changeyard.session import finished_batches, run_folder
 from changeyard.sources.feed import feed_entries
+from changeyard.streaming.feed import read_feed_stream
 from changeyard.streaming.state import BUCKET, COPIES, BucketedRows, key_bucket, touched_buckets
+from changeyard.tables import load_plant_tables, table_pattern
 
 BATCH = "batch_id"
 SEED_BATCH = -1
@@ -205,3 +207,25 @@ def drawing_details_stream(spark: SparkSession, root: str, **options) -> Streame
     """The changes of the drawing details report over every row image of its two topics."""
     plan = drawing_details
     return StreamedReport(spark, root, (plan.PLANS, plan.RELEASES), "military_draw", plan.join_parts, plan.report_rows, **options)
+
+
+# -- jobs -----------------------------------------------------------------------------
+
+
+def _delivered(report: StreamedReport, folder: str) -> DataFrame:
+    """All changes of a report after the snapshot and everything on the topics, read as a stream."""
+    tables = load_plant_tables(report.spark, folder)
+    report.seed({s.name: tables.snapshot(s.name) for s in report.specs})
+    stream = read_feed_stream(report.spark, table_pattern(folder, "change_feed"))
+    report.start(stream, os.path.join(report.root, "checkpoint"), {"availableNow": True}).awaitTermination()
+    return report.changelog().drop(ARRIVED)
+
+
+def drawing_details_sink_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows an add-only sink receives: every add of the drawing details report, retractions dropped."""
+    return keep_adds(_delivered(drawing_details_stream(spark, run_folder(spark, "drawing_details"), buckets=8), folder))
+
+
+def station_progress_sink_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a flag-dropping sink receives: every change of station progress, retractions as plain rows."""
+    return keep_all(_delivered(station_progress_stream(spark, run_folder(spark, "station_progress"), buckets=8), folder))

@@ -42,9 +42,19 @@ class PlantTables:
         return self.table("binlog_records")
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies under ``folder``: a file or a folder of parquet parts."""
+    return os.path.join(folder, f"{name}.parquet")
+
+
+def table_pattern(folder: str, name: str) -> str:
+    """:func:`table_path` as a pattern: a stream follows a single file only if it is given by one."""
+    return os.path.join(folder, f"{{{name}}}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` (a file or a folder of parquet parts)."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def load_plant_tables(spark: SparkSession, folder: str) -> PlantTables:

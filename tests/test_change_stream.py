@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeyard.plans import drawing_details, station_progress
+from changeyard.operators.changelog import keep_adds, keep_all
+from changeyard.streaming import change_stream
 from changeyard.streaming.change_stream import ARRIVED, drawing_details_stream, station_progress_stream
 from changeyard.tables import load_plant_tables
 
@@ -44,3 +46,12 @@ def test_late_messages_add_up_to_the_report(spark, data_dir, scratch):
     net = _bag(log.where("is_add").drop("is_add"))
     net.subtract(_bag(log.where("not is_add").drop("is_add")))
     assert +net == _bag(station_progress.append_report(tables)) and min(net.values()) >= 0
+
+
+def test_sinks_receive_the_rows_of_the_changelogs(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = load_plant_tables(spark, folder)
+    adds = change_stream.drawing_details_sink_rows_job(spark, folder)
+    assert _bag(adds) == _bag(keep_adds(drawing_details.changelog(tables)))
+    changes = change_stream.station_progress_sink_rows_job(spark, folder)
+    assert _bag(changes) == _bag(keep_all(station_progress.changelog(tables)))

@@ -12,6 +12,7 @@ import pytest
 
 from changeyard.plans import audits, checks, drawing_details, feed_jobs, ingest, keyed_tables, positions, projects, release_timing, station_progress
 from changeyard.plans.reference_sql import reference_queries
+from changeyard.streaming import freshness
 
 JOBS = {
     "decode_project": keyed_tables.decode_project_job,
@@ -45,6 +46,7 @@ JOBS = {
     "project_progress_trend": projects.project_progress_trend_job,
     "position_code_repair": positions.position_code_repair_job,
     "releases_against_plan_then": release_timing.releases_against_plan_then_job,
+    "feed_delivery_delay": freshness.feed_delivery_delay_job,
     "late_changes": feed_jobs.late_changes_job,
     "feed_distinct_messages": feed_jobs.feed_distinct_messages_job,
     "topic_source": feed_jobs.topic_source_job,
