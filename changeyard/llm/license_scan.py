@@ -6,7 +6,8 @@ shingles in a random order.  A window with a notice, or with 80 % of its
 shingles, shares over a third of all shingles with it, so each band meets with
 at least that probability, and all thirty-two miss less than once in a
 million.  What the bands retrieve is verified exactly: the notice is there if
-the window holds at least 80 % of its distinct shingles.  Notices that do not
+the window holds at least 80 % of its distinct shingles.  The version in a notice must be there to the digit, since it is but
+one word of many.  Notices that do not
 have that many anywhere in the text are not looked for.  Where several notices
 fit one place, the one that shares most words with it is reported.
 """
@@ -33,6 +34,7 @@ BANDS = 32
 BLOCK = 1 << 15
 
 _WORD = re.compile(r"[^\W_]+")
+_VERSION = re.compile(r"-([0-9]+)\.([0-9]+)")
 _SPREAD = np.random.default_rng(7).integers(0, 1 << 63, size=BANDS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -51,6 +53,12 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return found
 
 
+def _version_words(license: str, text: str) -> list[str]:
+    """The numbers of a license's version that its wording names."""
+    version = _VERSION.search(license)
+    return [n for n in version.groups() if n in _WORD.findall(text.lower())] if version else []
+
+
 class NoticeIndex:
     """MinHash bands of the notices with one shingle size and one window length."""
 
@@ -58,6 +66,7 @@ class NoticeIndex:
         self.size, self.window = size, window
         self.notices = {notice: np.unique(shingles) for notice, shingles in notices.items()}
         self._bands = {notice: (s * _SPREAD[:, None]).min(axis=1, keepdims=True) for notice, s in self.notices.items()}
+        self._versions = {notice: _word_hashes(_version_words(*notice)) for notice in notices}
         self._known = np.unique(np.concatenate([*self.notices.values()]))
 
     def present(self, shingles: np.ndarray) -> list[tuple[str, str]]:
@@ -68,6 +77,10 @@ class NoticeIndex:
             return []
         return [n for n, own in self.notices.items() if np.isin(own, self._known[seen]).mean() >= CONTAINMENT]
 
+    def has_version(self, notice: tuple[str, str], words: np.ndarray) -> bool:
+        """Whether the words of a place hold every number of the notice's version."""
+        return bool(np.isin(self._versions[notice], words).all())
+
     def candidates(self, shingles: np.ndarray, notices: list[tuple[str, str]]) -> Iterator[tuple[tuple[str, str], int]]:
         """Those of ``notices`` and the starts of the windows that share a band with them."""
         for start in range(0, len(shingles) if notices else 0, BLOCK):
@@ -113,6 +126,8 @@ def find_notices(text: str, indexes: list[NoticeIndex]) -> list[tuple[str, int,
             if share < CONTAINMENT:
                 continue
             place = common + index.size - 1, share, notice[0], int(inside[0]), int(inside[-1]) + index.size - 1
+            if not index.has_version(notice, words[place[3] : place[4] + 1]):
+                continue
             known = spots[notice]
             if not known or known[-1][4] < place[3]:
                 known.append(place)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-#: One short notice of each of the most frequent licenses.  The BSD sentence alone fits several; it counts as the most common.
+#: One short notice of each of the most frequent licenses.  The BSD sentence alone does not tell which.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "LicenseRef-BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3",
@@ -83,7 +83,7 @@ _NAMED = {
 #: Family, name, versions and the date in the title of each version's text.
 _GNU = [
     ("GPL", "GNU General Public License", {"1.0": "February 1989", "2.0": "June 1991", "3.0": "29 June 2007"}),
-    ("LGPL", "GNU Lesser General Public License", {"2.1": "February 1999", "3.0": "29 June 2007"}),
+    ("LGPL", "GNU Lesser General Public License", {"2.0": "June 1991", "2.1": "February 1999", "3.0": "29 June 2007"}),
     ("LGPL", "GNU Library General Public License", {"2.0": "June 1991"}),
     ("AGPL", "GNU Affero General Public License", {"3.0": "19 November 2007"}),
 ]
@@ -104,6 +104,12 @@ def _gnu_notices() -> Iterator[tuple[str, str]]:
             yield later, f"{header}, either version {short} of the License, or (at your option) any later version"
             yield only, f"{header}, version {short} of the License"
             yield only, f"{header}, version {short}"
+            yield only, f"{name} as published by the Free Software Foundation, version {short}"
+            yield later, f"{name} as published by the Free Software Foundation, version {short} or any later version"
+            yield later, (
+                f"{name} as published by the Free Software Foundation, either version {short} of the License, "
+                "or (at your option) any later version"
+            )
             yield only, f"{name} Version {short}, {date}"
             for number in {short, version}:
                 forms = [f"{start}{name} {v}{number}" for start in _STARTS for v in ("version ", "v")]

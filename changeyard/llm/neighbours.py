@@ -199,12 +199,11 @@ def _compare_leaves(rows: pa.Table, asking: pa.Table, k: int) -> pa.Table:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id, vector`` of rows whose vector has only finite numbers, not all zero, and the usual length."""
+    """``vec_id, vector`` of rows whose vector has only finite numbers, not all zero."""
     vector = F.col("embedding")
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     good = vectors.where(vector.isNotNull() & ~bad & F.exists(vector, lambda x: x != 0))
-    lengths = good.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size(vector) == (lengths["n"] if lengths else 0)).select("vec_id", vector.alias("vector"))
+    return good.select("vec_id", vector.alias("vector"))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -237,17 +236,25 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     Both tables have ``vec_id`` (a whole number) and ``embedding``.  Nearness
     is the inner product in double precision, ties go to smaller ids, and a
     query is not its own neighbour.  Null and zero vectors and those with a
-    null or non-finite number take no part.  With fewer vectors than ``k``
+    null or non-finite number take no part.  Only vectors of equal length have
+    an inner product, so each length is searched by itself.  With fewer vectors than ``k``
     all are returned.  Rows that repeat an id count as one vector each.
     Without vectors or queries the result is empty.
     """
-    spark = vectors.sparkSession
     rows, asked = usable_vectors(vectors), usable_vectors(queries)
-    empty = "query_id long, rank int, vec_id long, score double"
-    total = rows.count()
-    if not total or asked.isEmpty():
-        return spark.createDataFrame([], empty)
-
+    length = F.size("vector")
+    totals = {r["n"]: r["count"] for r in rows.groupBy(length.alias("n")).count().collect()}
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for row in asked.select(length.alias("n")).distinct().collect():
+        if row["n"] in totals:
+            same = length == row["n"]
+            found = found.unionByName(_search(rows.where(same), asked.where(same), totals[row["n"]], k, recall))
+    return found
+
+
+def _search(rows: DataFrame, asked: DataFrame, total: int, k: int, recall: float) -> DataFrame:
+    """:func:`search` among ``total`` usable vectors of one length."""
+    spark = rows.sparkSession
     drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
     sample = rows.where(drawn < int(min(1.0, SAMPLE_ROWS / total) * 1_000_000) + 1).select("vector").toArrow()
     if not sample.num_rows:  # a handful of rows may all miss the draw

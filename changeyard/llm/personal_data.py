@@ -20,8 +20,10 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -115,9 +117,25 @@ def _is_octet(part: str) -> bool:
 
 def _without_other_numbers(text: str) -> str:
     """The text with letters in place of what is known to be no phone number."""
-    for start, end in cards(text) + [m.span() for m in _OTHER_NUMBER.finditer(text)]:
-        text = text[:start] + "x" * (end - start) + text[end:]
-    return text
+    parts, at = [], 0
+    for start, end in sorted(cards(text) + [m.span() for m in _OTHER_NUMBER.finditer(text)]):
+        if end > at:
+            start = max(start, at)
+            parts += [text[at:start], "x" * (end - start)]
+            at = end
+    return "".join([*parts, text[at:]])
+
+
+def overlap_with(spans: Iterable[Span]) -> Callable[[int, int], bool]:
+    """A test whether a span overlaps any of ``spans``, each in logarithmic time."""
+    spans = sorted(spans)
+    starts, reach = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+
+    def overlaps(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return overlaps
 
 
 def candidates(text: str) -> list[tuple[str, Span]]:
@@ -156,14 +174,14 @@ def is_named_secret(text: str, kind: str, span: Span) -> bool:
 def examples(text: str) -> Iterator[tuple[str, bool, Span]]:
     """Candidates known to be personal or not, by what no feature looks at."""
     proposed = candidates(text)
-    phones = {span for kind, span in proposed if kind == "national_phone"}
+    is_phone = overlap_with(span for kind, span in proposed if kind == "national_phone")
     for kind, span in proposed:
         if kind == "secret":
             yield kind, is_named_secret(text, kind, span), span
         elif _COUNTRY_CODE.search(text[max(0, span[0] - _CONTEXT) : span[0]]):
             yield kind, True, span
     for match in _NATIONAL.finditer(text):
-        if all(match.end() <= start or end <= match.start() for start, end in phones):
+        if not is_phone(*match.span()):
             yield "national_phone", False, match.span()
 
 
@@ -227,9 +245,11 @@ def find_spans(texts: list[str], classifier: SpanClassifier) -> list[list[tuple[
     for text, learned in zip(texts, classifier.accepted(texts)):
         base = base_spans(text)
         spans = [(kind, *span) for kind in BASE_KINDS for span in base[kind]]
-        for kind, start, end in learned:
-            if is_named_secret(text, kind, (start, end)) or all(end <= a or b <= start for _, a, b in spans):
-                spans.append((kind, start, end))
+        for kind in LEARNED_KINDS:  # spans of one kind never overlap each other
+            taken = overlap_with((start, end) for _, start, end in spans)
+            for k, start, end in learned:
+                if k == kind and (is_named_secret(text, kind, (start, end)) or not taken(start, end)):
+                    spans.append((kind, start, end))
         results.append(spans)
     return results
 
