@@ -1,9 +1,11 @@
 """Main text of web pages, by their landmarks and by what neighbouring pages share.
 
-A page that marks its article keeps the article.  A page that does not is
-compared with the page of the nearest URL path on its host that is no copy of
-it: their text lines are aligned by longest common subsequence, and the lines
-that both have, such as menus and notices, are deleted.
+Every page is compared with the page of the nearest URL path on its host: their
+text lines are aligned by longest common subsequence, and the lines that both
+have, such as menus and notices, are deleted.  Pages that mark their article
+show what a shared line is.  Their article keeps text that other articles quote
+or copy, and loses only what many pages of the host have around theirs.  A page
+without such marks is compared with the nearest page that is no copy of it.
 """
 
 from __future__ import annotations
@@ -13,11 +15,10 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -312,7 +313,7 @@ def _frequent_lines(pages: list[frozenset[int]]) -> frozenset[int]:
 
 
 def shared_with_nearest(pages: list[dict]) -> Iterator[tuple[dict, list[bool]]]:
-    """For each page asked about, of one host in URL order: which of its lines the nearest other page has.
+    """For each unmarked page asked about, of one host in URL order: which of its lines the nearest other page has.
 
     The search goes both ways, to the page with more of the path in common
     first, and passes over copies.  A copy has nearly all lines of the page
@@ -330,7 +331,7 @@ def shared_with_nearest(pages: list[dict]) -> Iterator[tuple[dict, list[bool]]]:
         if seen[i] == seen[i + 1]:
             after[i] = after[i + 1]
     for at, page in enumerate(pages):
-        if not page["asked"]:
+        if not page["asked"] or page["marked"]:
             continue
         telling = frozenset(page["own"]) - frequent
         shared = [False] * len(page["own"])
@@ -349,23 +350,40 @@ def shared_with_nearest(pages: list[dict]) -> Iterator[tuple[dict, list[bool]]]:
         yield page, shared
 
 
+def shared_with_surroundings(pages: list[dict]) -> Iterator[tuple[dict, list[bool]]]:
+    """For each page asked about, of one host in URL order and all marked: which lines of its article surround others.
+
+    These are the lines that the nearest page has outside its article, as many
+    pages of the host do.
+    """
+    counts = Counter(line for page in pages for line in frozenset(page["outside"]))
+    least = max(FREQUENT_PAGES, FREQUENT_SHARE * len(pages))
+    for at, page in enumerate(pages):
+        if page["asked"]:
+            beside = [*pages[max(at - 1, 0) : at], *pages[at + 1 : at + 2]]
+            nearest = max(beside, key=lambda other: _path_in_common(page["path"], other["path"]), default=None)
+            common = common_lines(page["own"], nearest["outside"] if nearest else [])
+            yield page, [shared and counts[line] >= least for shared, line in zip(common, page["own"])]
+
+
 def shared_lines(read: DataFrame) -> DataFrame:
-    """``page_id, shared`` for pages without a marked article: which lines the nearest page has too.
+    """``page_id, version, shared`` for pages that lose lines: which ones the pages around them have too.
 
-    Pages are put in the order of host and path and compared as
-    ``shared_with_nearest`` does.  Only hashes of lines are moved, and the
+    ``version`` is a hash of the page's lines.  Pages are put in the order of
+    host and path and compared as ``shared_with_nearest`` and
+    ``shared_with_surroundings`` do.  Only hashes of lines are moved, and the
     order is cut into runs of fixed length, so a host with very many pages is
     no single task's.
     """
     hashes = lambda lines: F.transform(lines, lambda x: F.xxhash64(x))
-    own = F.when(~F.col("marked"), hashes("lines")).otherwise(F.array().cast("array<bigint>")).alias("own")
-    hashed = read.select("page_id", "host", "path", own, hashes("outside").alias("outside"))
+    lines = [hashes("lines").alias("own"), hashes("outside").alias("outside")]
+    hashed = read.select("page_id", "version", "host", "path", "marked", *lines)
     ordered = stored(hashed.orderBy("host", "path", "page_id")).withColumn("local", F.monotonically_increasing_id())
     part = F.shiftright("local", 33).cast("int")
     # One number for each partition turns the places within partitions into places in the whole order.
     sizes = {r["part"]: r["count"] for r in ordered.groupBy(part.alias("part")).count().collect()}
     if not sizes:
-        return ordered.select("page_id", F.lit(None).cast("array<boolean>").alias("shared"))
+        return ordered.select("page_id", "version", F.lit(None).cast("array<boolean>").alias("shared"))
     starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes))), initial=0))
     within = F.col("local").bitwiseAND(F.lit((1 << 33) - 1))
     placed = ordered.withColumn("place", within + F.get(F.lit(starts), part)).drop("local")
@@ -376,16 +394,19 @@ def shared_lines(read: DataFrame) -> DataFrame:
     runs = runs.withColumn("asked", (F.col("run") == run_of(place)) & (F.size("own") > 0))
 
     def align(run: pa.Table) -> pa.Table:
-        ids, shared = [], []
-        if pa.compute.any(run["asked"]).as_py():
-            for _, pages in groupby(run.sort_by("place").to_pylist(), key=lambda page: page["host"]):
-                for page, lines in shared_with_nearest(list(pages)):
-                    ids.append(page["page_id"])
-                    shared.append(lines)
-        return pa.table([pa.array(ids, run.schema.field("page_id").type), pa.array(shared, pa.list_(pa.bool_()))], ["page_id", "shared"])
+        found = []
+        for _, group in groupby(run.sort_by("place").to_pylist(), key=lambda page: page["host"]):
+            pages = list(group)
+            marked = [page for page in pages if page["marked"]]
+            compared = [shared_with_surroundings(marked)]
+            if len(marked) < len(pages):
+                compared.append(shared_with_nearest(pages))
+            found += [(page["page_id"], page["version"], shared) for page, shared in chain(*compared) if any(shared)]
+        types = [run.schema.field("page_id").type, pa.int64(), pa.list_(pa.bool_())]
+        return pa.table([pa.array([row[i] for row in found], kind) for i, kind in enumerate(types)], ["page_id", "version", "shared"])
 
     page_id = read.schema["page_id"].dataType.simpleString()
-    return runs.groupBy("run").applyInArrow(align, f"page_id {page_id}, shared array<boolean>")
+    return runs.groupBy("run").applyInArrow(align, f"page_id {page_id}, version long, shared array<boolean>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -396,10 +417,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     and pages without text give an empty text; a page alone on its host keeps
     all its lines.  Repeated rows are read each.
     """
-    read = _read(pages)
-    joined = lambda lines: F.array_join(lines, "\n\n").alias("text")
-    marked = read.where("marked").select("page_id", "url", joined("lines"))
-    shared = shared_lines(read).dropDuplicates(["page_id"])
-    unmarked = read.where("not marked").join(shared, "page_id", "left")
+    read = _read(pages).withColumn("version", F.xxhash64("lines"))
+    shared = shared_lines(read).dropDuplicates(["page_id", "version"])
     own = F.filter("lines", lambda _, i: ~F.coalesce(F.get("shared", i), F.lit(False)))
-    return marked.unionByName(unmarked.select("page_id", "url", joined(own)))
+    compared = read.select("page_id", "version", "url", "lines").join(shared, ["page_id", "version"], "left")
+    return compared.select("page_id", "url", F.array_join(own, "\n\n").alias("text"))

@@ -92,6 +92,17 @@ def test_templates_are_told_from_copies(llm_spark):
     assert found == {30 + n: [f"visit {n}", *menu] for n in range(3)}
 
 
+def test_marked_articles_lose_what_surrounds_others(llm_spark):
+    # Made-up pages: the third repeats the host's notice inside its article; all articles quote one line.
+    notice, quote = "<p>Read our letter</p>", "<p>To be or not to be</p>"
+    page = lambda n, inside="", outside=notice: f"<article><p>story {n}</p>{quote}{inside}</article><div>{outside}</div>"
+    rows = [(n, f"http://a.example/{n}", page(n)) for n in (0, 1, 3, 4)] + [(2, "http://a.example/2", page(2, notice, ""))]
+    rows += [(2, "http://a.example/2", page("two")), (5, "http://b.example/", page(5, notice))]
+    found = extract_text(llm_spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = [f"story {n}\n\nTo be or not to be" for n in (0, 1, 2, 3, 4, "two")]
+    assert sorted(r["text"] for r in found) == sorted([*texts, "story 5\n\nTo be or not to be\n\nRead our letter"])
+
+
 def test_common_lines_are_a_longest_subsequence():
     random.seed(3)
     for _ in range(200):
