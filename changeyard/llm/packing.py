@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeyard.llm.lineage import stored
+from changeyard.llm.lineage import written
 from changeyard.llm.tokens import read_definition, word_encoder
 
 #: Parts into which documents of one length are dealt to be ranked.
@@ -92,28 +92,33 @@ def best_fit_decreasing(counts: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32``: each document's ids and end id, cut only where too long."""
+    """``doc_id, piece, start, length, ids_crc32, ids``: each document's ids and end id, cut only where too long.
+
+    ``ids`` holds them as little-endian unsigned 32-bit integers.
+    """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(definition.value).encode
         for batch in batches:
-            rows, of = [], []
+            rows, of, parts = [], [], []
             for at, text in enumerate(batch.column("text")):
                 ids = encode(text.as_py()) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append((piece, start // 4, len(part) // 4, zlib.crc32(part)))
                     of.append(at)
+                    parts.append(part)
             numbers = np.array(rows, dtype=np.int64).reshape(-1, 4)
             columns = [batch.column("doc_id").take(pa.array(of, pa.int64())), pa.array(numbers[:, 0].astype(np.int32))]
             columns += [pa.array(numbers[:, i]) for i in (1, 2, 3)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns.append(pa.array(parts, pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -152,10 +157,19 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capaci
 
     Needs ``doc_id`` and ``text``; gives one row per piece: ``doc_id``,
     ``piece``, ``start`` (its document's ids before it), ``length``,
-    ``ids_crc32``, ``sequence_id`` and ``offset``.  Every document ends with
+    ``ids_crc32``, ``sequence_id``, ``offset`` and ``ids``, the token ids
+    themselves as little-endian unsigned 32-bit integers.  A sequence is the
+    ids of its pieces in order of ``offset``.  Every document ends with
     ``end_id``, so null and empty texts give one piece of length 1.  Only
     documents longer than a sequence are cut.  Equal lengths are placed in
     order of a hash, then of ``doc_id``; rows that repeat a ``doc_id`` are
     packed like any others.  An empty table gives an empty result.
+
+    Places are worked out without the ids, which only join them in the end, so
+    that a frequent length makes no task large.
     """
-    return pack_pieces(stored(tokenized_pieces(docs, tokenizer_path, end_id, capacity)), capacity)
+    tokenized = tokenized_pieces(docs, tokenizer_path, end_id, capacity)
+    pieces = written(tokenized.withColumn("key", F.monotonically_increasing_id()), "pieces")
+    placed = pack_pieces(pieces.select("key", "doc_id", "piece", "length"), capacity).select("key", "sequence_id", "offset")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
+    return pieces.join(placed, "key").select(columns)

@@ -65,8 +65,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize what is left and lay it out in training sequences."""
-    return packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER))
+    """Tokenize what is left and lay the token ids out in training sequences, each in one file and in order."""
+    packed = packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER))
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

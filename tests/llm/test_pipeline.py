@@ -1,6 +1,8 @@
 import random
 
 import corpus_pipeline
+import numpy as np
+from tokenizers import Tokenizer
 
 
 def test_one_row_of_each_text_stays(llm_spark, tokenizer_dir, scratch):
@@ -19,3 +21,14 @@ def test_one_row_of_each_text_stays(llm_spark, tokenizer_dir, scratch):
     assert sorted(r["text"] for r in docs.collect()) == sorted(texts)
     assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert corpus_pipeline.run(llm_spark, scratch).count() == len(texts)
+
+
+def test_sequences_hold_the_tokens_of_the_texts(llm_spark, tokenizer_dir, scratch):
+    texts = ["The river runs past the stone house.", "", "Paper burns with a bright light. " * 900]
+    docs = llm_spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    corpus_pipeline.pack_sequences(llm_spark, docs, scratch).write.parquet(f"{scratch}/packed")
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    found = llm_spark.read.parquet(f"{scratch}/packed").orderBy("doc_id", "piece").collect()
+    for doc_id, text in enumerate(texts):
+        ids = b"".join(r["ids"] for r in found if r["doc_id"] == doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]

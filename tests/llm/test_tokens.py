@@ -102,4 +102,5 @@ def test_packed_sequences_have_no_gaps(odd_docs, tokenizer_dir):
         ends = np.cumsum([length for _, length in sorted(pieces)])
         assert [offset for offset, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 64
     assert {r["doc_id"] for r in rows} == {r["doc_id"] for r in odd_docs.collect()}
+    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
     assert pack_documents(odd_docs.limit(0), path).count() == 0
