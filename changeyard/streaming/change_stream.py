@@ -39,7 +39,7 @@ from changeyard.plans import drawing_details, station_progress
 from changeyard.schemas import TableSpec
 from changeyard.session import finished_batches, run_folder
 from changeyard.sources.feed import feed_entries
-from changeyard.streaming.feed import read_feed_stream
+from changeyard.streaming.feed import read_feed_stream, spread
 from changeyard.streaming.state import BUCKET, COPIES, BucketedRows, key_bucket, touched_buckets
 from changeyard.tables import load_plant_tables, table_pattern
 
@@ -118,7 +118,7 @@ class StreamedReport:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` function that applies a micro-batch of feed messages."""
-        entries = feed_entries(batch, [s.name for s in self.specs], after_seq=self.snapshot_seq).persist(StorageLevel.MEMORY_AND_DISK)
+        entries = feed_entries(spread(batch), [s.name for s in self.specs], after_seq=self.snapshot_seq).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             seen, span = self._state("seq"), F.call_function("div", F.col("seq"), F.lit(SEQ_SPAN)).cast("int")
             numbers = seen.write(entries.select("seq", F.lit(1).cast("long").alias(COPIES), span.alias(BUCKET)), batch_id)

@@ -18,3 +18,12 @@ def read_feed_stream(spark: SparkSession, feed_dir: str, max_files: int | None =
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(feed_dir)
+
+
+def spread(batch: DataFrame) -> DataFrame:
+    """The messages of a micro-batch dealt to all tasks, copies of a message to the same one.
+
+    Parsing takes most of a batch's time, and a batch of few files is read by
+    few tasks.
+    """
+    return batch.repartition("seq")

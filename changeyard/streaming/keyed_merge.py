@@ -22,6 +22,7 @@ from changeyard.operators.keyed import DELETE
 from changeyard.schemas import TableSpec
 from changeyard.session import finished_batches
 from changeyard.sources.feed import feed_entries
+from changeyard.streaming.feed import spread
 
 SEED_BATCH = -1
 _OLDEST = -(2**63)
@@ -79,7 +80,7 @@ class KeyedTableStore:
         """``foreachBatch`` function storing a micro-batch of feed messages."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            entries = feed_entries(batch, [self.spec.name], after_seq=after_seq)
+            entries = feed_entries(spread(batch), [self.spec.name], after_seq=after_seq)
             self.merge(decoded_entries(entries, self.spec), batch_id)
 
         return write

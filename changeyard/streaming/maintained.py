@@ -40,6 +40,7 @@ from changeyard.plans import drawing_details, station_progress
 from changeyard.schemas import TableSpec
 from changeyard.session import finished_batches
 from changeyard.sources.feed import feed_entries
+from changeyard.streaming.feed import spread
 
 BATCH = "batch_id"
 SEED_BATCH = -1
@@ -104,7 +105,7 @@ class MaintainedReport:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of feed messages."""
-        entries = feed_entries(batch, [s.name for s in self.specs], after_seq=self.snapshot_seq)
+        entries = feed_entries(spread(batch), [s.name for s in self.specs], after_seq=self.snapshot_seq)
         entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for spec in self.specs:

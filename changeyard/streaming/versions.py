@@ -24,6 +24,7 @@ from changeyard.operators.keyed import DELETE, keyed_changelog
 from changeyard.schemas import TableSpec
 from changeyard.session import finished_batches
 from changeyard.sources.feed import feed_entries
+from changeyard.streaming.feed import spread
 from changeyard.streaming.state import BUCKET, COPIES, BucketedRows, key_bucket, touched_buckets
 
 SEED_BATCH = -1
@@ -64,7 +65,7 @@ class VersionStore:
         """``foreachBatch`` function that stores a micro-batch of feed messages."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            entries = decoded_entries(feed_entries(batch, [self.spec.name], after_seq=after_seq), self.spec)
+            entries = decoded_entries(feed_entries(spread(batch), [self.spec.name], after_seq=after_seq), self.spec)
             self._store(entries.where("key_id is not null"), batch_id)
 
         return write
