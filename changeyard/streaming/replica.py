@@ -23,6 +23,7 @@ from changeyard.operators.keyed import DELETE
 from changeyard.schemas import SNAPSHOT_TABLES, TableSpec
 from changeyard.session import finished_batches
 from changeyard.sources.feed import feed_entries
+from changeyard.streaming.feed import spread
 from changeyard.streaming.state import BUCKET, COPIES, BucketedRows, key_bucket, touched_buckets
 
 SEED_BATCH = -1
@@ -85,7 +86,7 @@ class ReplicaFeed:
         record = F.coalesce(
             *[F.when(F.col("table_name") == s.name, F.to_json(F.struct(*decode_image("after", s)))) for s in self.specs]
         )
-        entries = feed_entries(batch, [s.name for s in self.specs], self.snapshot_seq, values={"record": record})
+        entries = feed_entries(spread(batch), [s.name for s in self.specs], self.snapshot_seq, values={"record": record})
         kept = F.when(~F.col("type").eqNullSafe(DELETE), F.col("record")).alias("record")
         return (
             entries.where("key_id is not null")

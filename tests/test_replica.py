@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from changeyard.plans.keyed_tables import keyed_tables
 from changeyard.schemas import SNAPSHOT_TABLES
+from changeyard.sources.feed import feed_entries
+from changeyard.streaming.feed import spread
 from changeyard.streaming.replica import ReplicaFeed
 from changeyard.tables import load_plant_tables
 
@@ -44,6 +46,14 @@ def test_only_real_differences_are_sent(spark, scratch):
     assert sorted(r.id for r in replica.current().collect()) == [2, 4]
 
 
+def test_messages_of_one_file_are_parsed_by_many_tasks(spark, data_dir):
+    feed = load_plant_tables(spark, os.path.join(data_dir, "sf0.001")).feed.coalesce(1)
+    spread_out = spread(feed).select("seq", F.spark_partition_id().alias("task"))
+    plan = feed_entries(spread(feed), ["project"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(seq") == 1  # no second one to tell copies
+    assert spread_out.groupBy("seq").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
+
+
 def test_a_copy_that_applies_all_batches_equals_the_keyed_tables(spark, data_dir, scratch):
     tables = load_plant_tables(spark, os.path.join(data_dir, "sf0.001"))
     replica = ReplicaFeed(spark, scratch)
