@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeyard.llm.batches import portions
+
 #: Bytes of labelled text in each dictionary.
 DICTIONARY_BYTES = 1 << 16
 #: Labelled documents of each language that the dictionaries are drawn from.
@@ -164,7 +166,7 @@ def keep_identified(docs: DataFrame, samples: dict[str, bytes], least_margin: fl
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = CompressionClassifier(*shared.value)
-        for batch in batches:
+        for batch in portions(batches):
             names, _, accepted = _classified(batch.column("text"), classifier, least_margin)
             yield batch.set_column(batch.schema.get_field_index("lang"), "lang", names).filter(accepted)
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeyard.llm.batches import portions
 from changeyard.llm.lineage import written
 from changeyard.llm.tokens import read_definition, word_encoder
 
@@ -101,7 +102,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(definition.value).encode
-        for batch in batches:
+        for batch in portions(batches):
             rows, of, parts = [], [], []
             for at, text in enumerate(batch.column("text")):
                 ids = encode(text.as_py()) + end

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeyard.llm.batches import portions
 from changeyard.llm.boosting import BoostedTrees
 
 Span = tuple[int, int]
@@ -304,7 +305,7 @@ def mask_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             texts = batch.column("text").to_pylist()
             found = find_spans([text or "" for text in texts], shared.value)
             values = pa.array([masked(t, s) if s else t for t, s in zip(texts, found)], pa.string())

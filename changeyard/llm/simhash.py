@@ -110,10 +110,12 @@ def deal_cells(cells: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
     A cell of up to ``block_rows`` rows has a single meeting.  A larger one is
     cut into blocks by a hash of ``bits``, with one meeting for every two blocks.
+    The larger cells, at most one for every ``block_rows`` rows, are broadcast, so
+    that the rows need no shuffle to find the size of their cell.
     """
     large = cells.groupBy("grid", "cell").count().where(F.col("count") > block_rows)
     large = large.select("grid", "cell", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
-    sized = cells.join(large, ["grid", "cell"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    sized = cells.join(F.broadcast(large), ["grid", "cell"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     block = F.pmod(F.xxhash64("bits"), F.col("blocks")).cast("int")
     meetings = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),

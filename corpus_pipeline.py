@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from changeyard.llm import exact_dedup, language, packing, personal_data, simhash
 from changeyard.llm.jobs import WORD_TOKENIZER, corpus_table, tokenizer_path
-from changeyard.llm.lineage import stored
+from changeyard.llm.lineage import stored, written
 from changeyard.session import run_folder
 
 
@@ -39,6 +39,16 @@ def by_row(docs: DataFrame) -> DataFrame:
     return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
 
 
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents but those whose row keys are in ``dropped``.
+
+    The keys are written first.  Spark then knows their size when it plans the
+    join and, unless they are very many, sends them to the texts instead of
+    shuffling and sorting all texts.
+    """
+    return docs.join(written(dropped, "dropped_rows"), ROW_KEY, "left_anti").select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that look like none of the corpus's languages; note the language of the others."""
     return language.keep_identified(with_row_keys(docs), language.language_samples(docs))
@@ -47,15 +57,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each text."""
     docs = keyed(docs)
-    kept = exact_dedup.exact_duplicates(by_row(docs)).where("kept").select(F.col("doc_id").alias(ROW_KEY))
-    return docs.join(kept, ROW_KEY, "left_semi").select(docs.columns)
+    dropped = exact_dedup.exact_duplicates(by_row(docs)).where("not kept")
+    return without_rows(docs, dropped.select(F.col("doc_id").alias(ROW_KEY)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the row with the smallest key of each near-duplicate group."""
     docs = keyed(docs)
-    kept = simhash.near_duplicates(by_row(docs)).where("component_id = doc_id").select(F.col("doc_id").alias(ROW_KEY))
-    return docs.join(kept, ROW_KEY, "left_semi").select(docs.columns).drop(ROW_KEY)
+    dropped = simhash.near_duplicates(by_row(docs)).where("component_id <> doc_id")
+    return without_rows(docs, dropped.select(F.col("doc_id").alias(ROW_KEY))).drop(ROW_KEY)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

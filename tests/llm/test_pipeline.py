@@ -2,6 +2,8 @@ import random
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
+from changeyard.llm.batches import portions
 from tokenizers import Tokenizer
 
 
@@ -23,6 +25,24 @@ def test_one_row_of_each_text_stays(llm_spark, tokenizer_dir, scratch):
     assert corpus_pipeline.run(llm_spark, scratch).count() == len(texts)
 
 
+def test_copies_are_removed_without_shuffling_the_texts(llm_spark, scratch):
+    texts = ["The river runs past the stone house.", "the river runs past the stone house.", "Paper burns.", "Paper burns."]
+    rows = [(key, key, text) for key, text in enumerate(texts)]
+    llm_spark.createDataFrame(rows, "row_key long, doc_id long, text string").write.parquet(f"{scratch}/docs")
+    docs = llm_spark.read.parquet(f"{scratch}/docs")
+    for stage, kept in ((corpus_pipeline.drop_exact_copies, [0, 1, 2]), (corpus_pipeline.drop_near_copies, [0, 2])):
+        found = stage(llm_spark, docs, scratch)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["doc_id"] for r in found.collect()) == kept
+
+
+def test_portions_hold_all_rows_in_order():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(a, b))}) for a, b in ((0, 10_000), (10_000, 10_000), (10_000, 10_003))]
+    found = list(portions(iter(batches), 1024))
+    assert max(batch.num_rows for batch in found) == 1024
+    assert pa.Table.from_batches(found)["n"].to_pylist() == list(range(10_003))
+
+
 def test_sequences_hold_the_tokens_of_the_texts(llm_spark, tokenizer_dir, scratch):
     texts = ["The river runs past the stone house.", "", "Paper burns with a bright light. " * 900]
     docs = llm_spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
