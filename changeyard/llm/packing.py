@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from changeyard.llm.batches import portions
 from changeyard.llm.lineage import written
-from changeyard.llm.tokens import read_definition, word_encoder
+from changeyard.llm.tokens import encoding, read_definition
 
 #: Parts into which documents of one length are dealt to be ranked.
 SALTS = 16
@@ -101,21 +101,21 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(definition.value).encode
-        for batch in portions(batches):
-            rows, of, parts = [], [], []
-            for at, text in enumerate(batch.column("text")):
-                ids = encode(text.as_py()) + end
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[start : start + 4 * capacity]
-                    rows.append((piece, start // 4, len(part) // 4, zlib.crc32(part)))
-                    of.append(at)
-                    parts.append(part)
-            numbers = np.array(rows, dtype=np.int64).reshape(-1, 4)
-            columns = [batch.column("doc_id").take(pa.array(of, pa.int64())), pa.array(numbers[:, 0].astype(np.int32))]
-            columns += [pa.array(numbers[:, i]) for i in (1, 2, 3)]
-            columns.append(pa.array(parts, pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+        with encoding(definition.value) as encode:
+            for batch in portions(batches):
+                rows, of, parts = [], [], []
+                for at, text in enumerate(batch.column("text")):
+                    ids = encode(text.as_py()) + end
+                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[start : start + 4 * capacity]
+                        rows.append((piece, start // 4, len(part) // 4, zlib.crc32(part)))
+                        of.append(at)
+                        parts.append(part)
+                numbers = np.array(rows, dtype=np.int64).reshape(-1, 4)
+                columns = [batch.column("doc_id").take(pa.array(of, pa.int64())), pa.array(numbers[:, 0].astype(np.int32))]
+                columns += [pa.array(numbers[:, i]) for i in (1, 2, 3)]
+                columns.append(pa.array(parts, pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

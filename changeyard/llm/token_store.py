@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeyard.llm.tokens import read_definition, word_encoder
+from changeyard.llm.tokens import encoding, read_definition
 
 #: A shard is closed once it holds this many ids.
 SHARD_IDS = 1 << 21
@@ -114,20 +114,20 @@ def write_token_store(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(definition.value).encode
-        number, held = TaskContext.get().partitionId() << 32, 0
-        doc_ids, ends, ids = [], [], []
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids.append(encode(text.as_py()) + end)
-                held += len(ids[-1]) // 4
-                doc_ids.append(doc_id)
-                ends.append(held)
-                if held >= shard_ids:
-                    yield pa.RecordBatch.from_pylist([_shard(number, doc_ids, ends, ids)], SHARD_SCHEMA)
-                    number, held, doc_ids, ends, ids = number + 1, 0, [], [], []
-        if doc_ids:
-            yield pa.RecordBatch.from_pylist([_shard(number, doc_ids, ends, ids)], SHARD_SCHEMA)
+        with encoding(definition.value) as encode:
+            number, held = TaskContext.get().partitionId() << 32, 0
+            doc_ids, ends, ids = [], [], []
+            for batch in batches:
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                    ids.append(encode(text.as_py()) + end)
+                    held += len(ids[-1]) // 4
+                    doc_ids.append(doc_id)
+                    ends.append(held)
+                    if held >= shard_ids:
+                        yield pa.RecordBatch.from_pylist([_shard(number, doc_ids, ends, ids)], SHARD_SCHEMA)
+                        number, held, doc_ids, ends, ids = number + 1, 0, [], [], []
+            if doc_ids:
+                yield pa.RecordBatch.from_pylist([_shard(number, doc_ids, ends, ids)], SHARD_SCHEMA)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -1,8 +1,10 @@
 """Encoding many texts with a tokenizer that drops white space.
 
 Such tokenizers split at white space before they merge, so a text's ids are
-those of its words in a row.  Words repeat far more often than texts; each
-task process keeps the ids of the words it has seen, up to a fixed number.
+those of its words in a row.  Words repeat far more often than texts; a task
+keeps the ids of words that it has seen, up to a fixed number.  It forgets them
+when it ends: Spark uses its process again for other work, and the next texts
+bring mostly new words.
 """
 
 from __future__ import annotations
@@ -10,12 +12,16 @@ from __future__ import annotations
 import re
 import sys
 from array import array
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 #: Words that a process remembers; then it starts anew.
 MEMORY = 600_000
+#: Marks by which a repeated word is told from a new one.
+MARKS = 1 << 21
 #: Longer words are encoded each time.
 LONGEST_KEPT = 40
 
@@ -55,6 +61,28 @@ class Memo(dict):
         return ids
 
 
+class RepeatMemo(Memo):
+    """Keeps a word's ids from the second time on, since most words of a corpus come only once.
+
+    Words that share a mark may be kept at once, which changes no result.
+    """
+
+    def __init__(self, find, most: int = MEMORY) -> None:
+        super().__init__(find, most)
+        self._seen = bytearray(MARKS)
+
+    def __missing__(self, word: str) -> bytes:
+        mark = hash(word) % MARKS
+        if self._seen[mark]:
+            return super().__missing__(word)
+        self._seen[mark] = 1
+        return self._find(word)
+
+    def clear(self) -> None:
+        super().clear()
+        self._seen[:] = bytes(MARKS)
+
+
 class WordEncoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
@@ -68,11 +96,11 @@ class WordEncoder:
         known = "".join(c for c in alone if self._letters(c.lower()) == self._whole(c))
         self._known = re.compile(f"[{known}]+" if known else "(?!)")
         self._heads = Memo(self._letters)
-        self._words = Memo(self._whole)
+        self._words = RepeatMemo(self._whole)
         self._by_word = self._whole("One two\nThree") == b"".join(map(self._whole, ("One", "two", "Three")))
         probes = ("Word.", "Élan?!", "Straße,", "ŒUVRE")
         if self._by_word and all(self._word(p) == self._whole(p) for p in probes):
-            self._words = Memo(self._word)
+            self._words = RepeatMemo(self._word)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
@@ -80,6 +108,11 @@ class WordEncoder:
             return self._whole(text)
         return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
+    def forget(self) -> None:
+        """Give back the memory of all words."""
+        self._heads.clear()
+        self._words.clear()
+
     def _whole(self, text: str) -> bytes:
         return as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -102,6 +135,16 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+@contextmanager
+def encoding(definition: str) -> Iterator[Callable[[str], bytes]]:
+    """``encode`` of the process's encoder for the texts of one task; its words are forgotten at the end."""
+    encoder = word_encoder(definition)
+    try:
+        yield encoder.encode
+    finally:
+        encoder.forget()
+
+
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from changeyard.llm.bpe_automaton import ByteBpe, decode_documents, encode_documents
 from changeyard.llm.packing import best_fit_decreasing, pack_documents
 from changeyard.llm.token_store import EliasFano, read_token_store, write_token_store
-from changeyard.llm.tokens import WordEncoder, read_definition
+from changeyard.llm.tokens import WordEncoder, encoding, read_definition
 from tokenizers import Tokenizer
 
 
@@ -36,6 +37,25 @@ def test_every_letter_keeps_its_ids(tokenizer_dir):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == expected.ids, text
 
 
+def test_a_task_keeps_few_words_and_none_after_its_end(tokenizer_dir):
+    definition = read_definition(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    once = [f"word{'abcdefghij'[n % 10]}{n}x" for n in range(20_000)]
+    with encoding(definition) as encode:
+        encode("")
+    tracemalloc.start()
+    try:
+        with encoding(definition) as encode:
+            encode(" ".join(once))
+            new = tracemalloc.get_traced_memory()[0]
+            encode(" ".join(once * 2))
+            repeated = tracemalloc.get_traced_memory()[0]
+        left = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert new < repeated / 4
+    assert left < repeated / 20
+
+
 def test_documents_survive_encoding(odd_docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     decoded = decode_documents(encode_documents(odd_docs, path), path).collect()
